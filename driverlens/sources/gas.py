@@ -71,15 +71,19 @@ def parse_gas_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     return parsed.dropDuplicates(["line_id"]) if dedupe else parsed
 
 
-def quarantine_gas_lines(lines: DataFrame) -> DataFrame:
-    """Every non-blank, non-comment line the parser rejects, with the first reason that applies."""
+def quarantine_gas_lines_rows(lines: DataFrame) -> DataFrame:
+    """Rejected lines with their reason, one row per input row (no de-duplication)."""
     return (
         rows_where(classify_gas_lines(data_candidates(lines)), ~F.col("kind").isin(COMMENT, BLANK, DATA))
         .withColumnRenamed("kind", "reason")
         .select(*QUARANTINE_COLUMNS)
-        .dropDuplicates(["line_id"])
     )
 
 
+def quarantine_gas_lines(lines: DataFrame) -> DataFrame:
+    """Every non-blank, non-comment line the parser rejects, with the first reason that applies."""
+    return quarantine_gas_lines_rows(lines).dropDuplicates(["line_id"])
+
+
 def with_month_date(df: DataFrame) -> DataFrame:
     return df.withColumn("date", month_start("year", "month"))

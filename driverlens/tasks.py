@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from driverlens.catalog import TARGET
 from driverlens.plans import diagnostics as diag
 from driverlens.plans import features as feat
-from driverlens.plans import models
+from driverlens.plans import jobs, models
 from driverlens.plans import panel as pnl
 from driverlens.plans import series
-from driverlens.session import materialize
+from driverlens.session import materialize, work_path
 from driverlens.sources import events, gas, grid, indicators, solar
+from driverlens.streaming import ingest, upsert
 from driverlens.tables import read_table
 
 
@@ -347,3 +348,127 @@ def global_series(spark, tables_dir):
 
 def regional_trend_lines(spark, tables_dir):
     return diag.regional_trend_lines(engineer_features(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- tree models and whole runs
+
+_RUNS: dict = {}
+
+
+def _model_run(spark, tables_dir) -> "models.ModelRun":
+    """The four fitted models for a tables folder, fitted once per session."""
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _RUNS:
+        _RUNS[key] = jobs.fit_all(engineer_features(spark, tables_dir))
+    return _RUNS[key]
+
+
+def _model_summary(spark, run, model, name):
+    frame = run.frame
+    scored = models.test_rows(model.transform(models.assembled(frame)))
+    from driverlens.plans.linear import regression_scores
+
+    metrics = regression_scores(scored, TARGET, model.getOrDefault("predictionCol")).first()
+    params = {p.name: model.getOrDefault(p) for p in model.params if model.hasDefault(p) or model.isSet(p)}
+    trees = len(model.trees)
+    return spark.createDataFrame(
+        [(name, trees, int(params.get("maxDepth", 0)), models.train_rows(frame).count(), metrics["n"], metrics["r2"], metrics["rmse"])],
+        "model string, trees int, max_depth int, train_rows bigint, test_rows bigint, test_r2 double, test_rmse double",
+    )
+
+
+def fit_forest(spark, tables_dir):
+    run = _model_run(spark, tables_dir)
+    return _model_summary(spark, run, run.forest, "random_forest")
+
+
+def fit_boosting(spark, tables_dir):
+    run = _model_run(spark, tables_dir)
+    return _model_summary(spark, run, run.boosting, "gradient_boosting")
+
+
+def compare_models(spark, tables_dir):
+    return jobs.compare_models(_model_run(spark, tables_dir))
+
+
+def impurity_importance(spark, tables_dir):
+    run = _model_run(spark, tables_dir)
+    return models.impurity_importance(spark, run.forest, run.boosting)
+
+
+def permutation_importance(spark, tables_dir):
+    run = _model_run(spark, tables_dir)
+    return models.permutation_importance(run.boosting, models.test_rows(run.frame))
+
+
+def importance_table(spark, tables_dir):
+    return jobs.importance(_model_run(spark, tables_dir), spark)
+
+
+def prediction_table(spark, tables_dir):
+    return _model_run(spark, tables_dir).predictions()
+
+
+def rank_drivers(spark, tables_dir):
+    return jobs.rank_drivers(spark, jobs.RawTables.load(spark, tables_dir)).importance
+
+
+def diagnose_drivers(spark, tables_dir):
+    """Every diagnostic table of a model run, written as stage tables; reports rows per table."""
+    res = jobs.rank_drivers(spark, jobs.RawTables.load(spark, tables_dir))
+    tables = jobs.diagnostics(res.features, res.importance, res.predictions)
+    return jobs.write_all(spark, tables, work_path(spark, "diagnostics"))
+
+
+def publish_stage_tables(spark, tables_dir):
+    return jobs.publish_stage_tables(spark, jobs.RawTables.load(spark, tables_dir), work_path(spark, "stage"))
+
+
+def run_analysis(spark, tables_dir):
+    return jobs.run_analysis(spark, jobs.RawTables.load(spark, tables_dir), work_path(spark, "analysis"))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_outputs(spark, name):
+    base = work_path(spark, name)
+    return ingest.IngestOutputs(f"{base}/parsed", f"{base}/quarantine", f"{base}/checkpoints")
+
+
+def ingest_gas_lines_stream(spark, tables_dir):
+    """Stream the landed gas lines through the parser; returns the parsed-row table."""
+    out = _stream_outputs(spark, "ingest_gas")
+    stream = ingest.line_stream(spark, tables_dir, ingest.GAS_LINES_SCHEMA, glob="gas_lines*.parquet")
+    ingest.await_all(ingest.ingest_gas_lines(stream, out))
+    return spark.read.parquet(out.parsed).select(*gas.PARSED_COLUMNS)
+
+
+def ingest_grid_lines_stream(spark, tables_dir):
+    """Stream the landed grid lines through the parser; returns the parsed cell table."""
+    out = _stream_outputs(spark, "ingest_grid")
+    stream = ingest.line_stream(spark, tables_dir, ingest.GRID_LINES_SCHEMA, glob="grid_lines*.parquet")
+    ingest.await_all(ingest.ingest_grid_lines(stream, out))
+    return spark.read.parquet(out.parsed).select(*grid.PARSED_COLUMNS)
+
+
+def upsert_current_gas_series(spark, tables_dir):
+    base = work_path(spark, "current_gas")
+    table = upsert.VersionedTable(spark, f"{base}/table")
+    stream = ingest.line_stream(spark, tables_dir, ingest.GAS_LINES_SCHEMA, glob="gas_lines*.parquet")
+    upsert.upsert_current_gas_series(stream, table, f"{base}/checkpoint").awaitTermination()
+    state = table.read(upsert.GAS_STATE)
+    if state is None:
+        return spark.createDataFrame([], "site string, gas string, year int, month int, date date, value double, landed_at timestamp")
+    return upsert.current_gas_view(state)
+
+
+def upsert_regional_target(spark, tables_dir):
+    base = work_path(spark, "regional_target")
+    table = upsert.VersionedTable(spark, f"{base}/table")
+    stream = ingest.line_stream(spark, tables_dir, ingest.GRID_LINES_SCHEMA, glob="grid_lines*.parquet")
+    upsert.upsert_regional_target(stream, table, f"{base}/checkpoint").awaitTermination()
+    state = table.read(upsert.GRID_STATE)
+    if state is None:
+        return spark.createDataFrame([], "region string, year int, month int, date date, temp_anomaly_C double, source string")
+    return upsert.regional_target_view(state)
