@@ -121,6 +121,10 @@ def exact_quantiles(
     )
 
     joined = data.join(bounds, list(groups), "inner")
+    inside = [(v > F.col(f"_lo{i}")) & (v < F.col(f"_hi{i}")) for i in range(len(probs))]
+    any_inside = inside[0]
+    for cond in inside[1:]:
+        any_inside = any_inside | cond
     aggs = [F.first("n").alias("n")]
     for i in range(len(probs)):
         lo_i, hi_i = F.col(f"_lo{i}"), F.col(f"_hi{i}")
@@ -130,18 +134,22 @@ def exact_quantiles(
             F.count(F.when(v < lo_i, 1)).alias(f"_below{i}"),
             F.count(F.when(v == lo_i, 1)).alias(f"_eqlo{i}"),
             F.count(F.when((v == hi_i) & (hi_i > lo_i), 1)).alias(f"_eqhi{i}"),
-            F.array_sort(F.collect_list(F.when((v > lo_i) & (v < hi_i), v))).alias(f"_mid{i}"),
         ]
+    # One sorted array holds the values strictly inside any bracket; each
+    # bracket's values are a contiguous run of it.
+    aggs.append(F.array_sort(F.collect_list(F.when(any_inside, v))).alias("_inside"))
     window = joined.groupBy(*groups).agg(*aggs)
 
     def at_rank(i: int, r: Column) -> Column:
-        below, eqlo, mid = F.col(f"_below{i}"), F.col(f"_eqlo{i}"), F.col(f"_mid{i}")
+        below, eqlo = F.col(f"_below{i}"), F.col(f"_eqlo{i}")
+        lo_i, hi_i = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        mid = F.filter("_inside", lambda u: (u > lo_i) & (u < hi_i))
         k = r - below - eqlo  # 0-based index into the values strictly inside the bracket
         return (
             F.when(r < below, F.lit(None).cast("double"))
-            .when(r < below + eqlo, F.col(f"_lo{i}"))
+            .when(r < below + eqlo, lo_i)
             .when(k < F.size(mid), F.get(mid, k.cast("int")))
-            .when(k < F.size(mid) + F.col(f"_eqhi{i}"), F.col(f"_hi{i}"))
+            .when(k < F.size(mid) + F.col(f"_eqhi{i}"), hi_i)
         )
 
     values = []

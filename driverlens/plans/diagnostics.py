@@ -191,10 +191,16 @@ def driver_values(features: DataFrame, drivers: Sequence[str], keys: Sequence[st
 
 
 def quantile_edges(values: DataFrame, groups: Sequence[str], bins: int = BREAK_BINS, fallback_bins: int = FALLBACK_BINS, min_edges: int = MIN_EDGES) -> DataFrame:
-    """Distinct type-7 quantile edges per group: ``bins + 1`` of them, or the fallback set if too few."""
+    """Distinct type-7 quantile edges per group: ``bins + 1`` of them, or the fallback set if too few.
+
+    Each group is one series of monthly rows (a region, or the global series),
+    so its size is bounded by the calendar and Spark's exact ``percentile``
+    (which holds a group's values) is safe here.
+    """
     probs = [k / bins for k in range(bins + 1)]
     fallback = [k / fallback_bins for k in range(fallback_bins + 1)]
-    q = exact_quantiles(values, groups, "x", probs + fallback, out="_q")
+    x = F.col("x")
+    q = values.filter(x.isNotNull() & ~F.isnan(x)).groupBy(*groups).agg(F.percentile(x, probs + fallback).alias("_q"))
     main = F.array_distinct(F.array_sort(F.slice("_q", 1, len(probs))))
     alt = F.array_distinct(F.array_sort(F.slice("_q", len(probs) + 1, len(fallback))))
     return q.select(*groups, F.when(F.size(main) >= min_edges, main).otherwise(alt).alias("edges"))

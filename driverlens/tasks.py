@@ -155,8 +155,19 @@ def prepare_panel(spark, tables_dir):
     return materialize(pnl.prepare_panel(collect_panel(spark, tables_dir), _t(spark, tables_dir, "eruption_calendar")))
 
 
+_FEATURES: dict = {}
+
+
 def engineer_features(spark, tables_dir):
-    return materialize(feat.engineer_features(prepare_panel(spark, tables_dir)))
+    """The feature table, checkpointed once per session and tables folder.
+
+    Every model and diagnostic job starts from it, so it is a stage table:
+    built once, then read from the checkpoint folder by the jobs after it.
+    """
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _FEATURES:
+        _FEATURES[key] = materialize(feat.engineer_features(prepare_panel(spark, tables_dir)))
+    return _FEATURES[key]
 
 
 def feature_summary(spark, tables_dir):
