@@ -246,30 +246,33 @@ def global_rows(features: DataFrame, region: str = GLOBAL) -> DataFrame:
 def lagged_correlations(features: DataFrame, drivers: Sequence[str], keys: Sequence[str] = ("region",), lags: Sequence[int] = LAGS, min_pairs: int = MIN_LAG_PAIRS, target: str = TARGET) -> DataFrame:
     """``corr(target[t + lag], driver[t])`` per series, positions counted in rows.
 
-    One window pass shifts the target by every lag; one aggregation per series
-    holds the moments of all driver x lag pairs.
+    One window pass shifts the target by every lag; each row then stands for
+    its lags, and one aggregation per (series, lag) holds the moments of every
+    driver.  Partial aggregation combines the lag rows map-side.
     """
     keys = list(keys)
+    if not drivers:
+        return features.sparkSession.createDataFrame([], ", ".join([f"{k} string" for k in keys] + ["feature string", "lag int", "corr double", "n bigint"]))
     w = Window.partitionBy(*keys).orderBy("date")
-    shifted = features.select(
+    leads = features.select(
         *keys, *[F.col(d).cast("double").alias(d) for d in drivers],
         *[F.lead(target, lag).over(w).alias(f"_y{i}") for i, lag in enumerate(lags)],
     )
-    structs = []
-    for d in drivers:
-        for i, lag in enumerate(lags):
-            structs.append(
-                F.struct(
-                    F.lit(d).alias("feature"),
-                    F.lit(lag).alias("lag"),
-                    guarded_corr(f"_y{i}", d, min_pairs).alias("corr"),
-                    pair_count(f"_y{i}", d).alias("n"),
-                ).alias(f"_{len(structs)}")
-            )
-    if not structs:
-        return features.sparkSession.createDataFrame([], ", ".join([f"{k} string" for k in keys] + ["feature string", "lag int", "corr double", "n bigint"]))
-    wide = shifted.groupBy(*keys).agg(*structs)
-    return _explode_structs(wide, keys, [f"_{i}" for i in range(len(structs))])
+    shifted = leads.select(
+        *keys, *drivers,
+        F.explode(F.array(*[F.struct(F.lit(lag).alias("lag"), F.col(f"_y{i}").alias("_y")) for i, lag in enumerate(lags)])).alias("_l"),
+    ).select(*keys, *drivers, "_l.lag", "_l._y")
+    structs = [
+        F.struct(
+            F.lit(d).alias("feature"),
+            guarded_corr("_y", d, min_pairs).alias("corr"),
+            pair_count("_y", d).alias("n"),
+        ).alias(f"_{i}")
+        for i, d in enumerate(drivers)
+    ]
+    per_lag = shifted.groupBy(*keys, "lag").agg(*structs)
+    out = _explode_structs(per_lag, [*keys, "lag"], [f"_{i}" for i in range(len(drivers))])
+    return out.select(*keys, "feature", F.col("lag").cast("int"), "corr", "n")
 
 
 # ---------------------------------------------------------------- chart series

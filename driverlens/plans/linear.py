@@ -50,24 +50,32 @@ class LinearFit:
 
 
 def second_moments(df: DataFrame, features: Sequence[str], target: str) -> dict:
-    """Count, means and population (co)variances of features and target over complete rows."""
+    """Count, means and population (co)variances of features and target over complete rows.
+
+    One aggregation of plain sums and sums of products (cheap partial
+    aggregates that combine map-side); centring happens on the ``k x k``
+    result.  Inputs are expected on a standardised scale, where the
+    cancellation in ``E[xy] - E[x]E[y]`` is harmless.
+    """
     feats = list(features)
-    rows = df.na.drop(subset=[*feats, target])
     cols = [*feats, target]
+    rows = df.na.drop(subset=cols)
     aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]
+    aggs += [F.sum(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(cols)]
     for i, a in enumerate(cols):
         for j in range(i, len(cols)):
-            aggs.append(F.covar_pop(a, cols[j]).alias(f"c{i}_{j}"))
+            aggs.append(F.sum(F.col(a).cast("double") * F.col(cols[j]).cast("double")).alias(f"p{i}_{j}"))
     row = rows.agg(*aggs).first()
     k = len(cols)
+    n = int(row["n"])
+    if n == 0:
+        return {"n": 0, "means": np.zeros(k), "cov": np.zeros((k, k))}
+    means = np.array([row[f"s{i}"] / n for i in range(k)])
     cov = np.zeros((k, k))
     for i in range(k):
         for j in range(i, k):
-            v = row[f"c{i}_{j}"]
-            cov[i, j] = cov[j, i] = 0.0 if v is None else v
-    means = np.array([0.0 if row[f"m{i}"] is None else row[f"m{i}"] for i in range(k)])
-    return {"n": int(row["n"]), "means": means, "cov": cov}
+            cov[i, j] = cov[j, i] = row[f"p{i}_{j}"] / n - means[i] * means[j]
+    return {"n": n, "means": means, "cov": cov}
 
 
 def solve(moments: dict, features: Sequence[str], alpha: float = 0.0) -> LinearFit:
