@@ -52,6 +52,7 @@ DEPENDS: dict[str, list[str]] = {
     "top_drivers": ["driver_scores"],
     "global_series": ["engineer_features"],
     "regional_trend_lines": ["engineer_features"],
+    "quantile_breaks": ["feature_long", "top_drivers"],
 }
 
 
