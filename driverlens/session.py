@@ -2,16 +2,14 @@
 
 Jobs that cut lineage or keep streaming progress write into the folder named
 by ``spark.checkpoint.dir``.  On a cluster that setting points at shared
-storage; it is read from the session and only filled in when it is unset (as
-in local runs and tests).
+storage; where it is unset, a folder beside the warehouse serves instead.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -33,11 +31,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a private one only if none is set."""
+    """The shared working folder: ``spark.checkpoint.dir``, or one beside the warehouse where it is unset."""
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="driverlens-ckpt-")
+    root = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}-work"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -48,12 +44,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), *parts, uuid.uuid4().hex])
 
 
-def materialize(df):
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared working folder and read it back.
 
-    Used at stage-table boundaries that later steps read more than once; the
-    files land in the shared checkpoint folder, so a lost executor does not
-    force a recompute from the raw inputs.
+    Used where later steps read a result more than once.  Readers get column
+    pruning and filter push-down, and a lost executor costs no recomputation.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_path(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
