@@ -18,7 +18,7 @@ from driverlens.llm.components import connected_components
 from driverlens.session import materialize
 
 MIN_SIMILARITY = 0.8
-BANDS, ROWS = 5, 2
+BANDS, ROWS = 7, 3
 _SHINGLE = r"(?=((?:(?<!\S)\S|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]).{0,7}))"
 
 

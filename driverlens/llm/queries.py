@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driverlens.llm import decontaminate, language, licenses, line_dedup, simhash
+from driverlens.llm import decontaminate, language, licenses, line_dedup, simhash, substring_dedup, suffix_dedup
 from driverlens.llm.bpe import BytePairCodec
 from driverlens.tables import read_table
 
@@ -80,3 +80,15 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """Each document without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs)
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte passages that stand anywhere else."""
+    found = suffix_dedup.drop_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeated_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 50 words that an earlier document has."""
+    found = substring_dedup.drop_repeated_runs(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
