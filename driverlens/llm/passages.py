@@ -2,18 +2,19 @@
 
 A passage repeats if a run of ``window`` symbols (words or bytes) does.  Comparing
 every run would shuffle a row for each symbol, so runs are first gathered in paths:
-neighbouring runs that have the same smallest inner k-mer, their node.  Equal runs
-have equal nodes, so what repeats can only lie in paths of one node:
+neighbouring runs whose smallest inner k-mer, their node, is the same one.  Equal
+runs have equal nodes, so what repeats can only lie in paths of one node:
 
 * a node met once in the corpus holds nothing repeated,
 * a node whose paths all read the same doesn't branch, and whole paths compare,
-* only the paths of a node that branches or returns are taken apart into runs.
+* only the paths of a branching node are taken apart, into shorter paths with
+  longer nodes and at last into single runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -65,29 +66,47 @@ def smallest_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[reach - 1 : reach - 1 + count])
 
 
-def paths(symbols: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, ...]]:
+def paths(symbols: np.ndarray, window: int, node_size: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Node, content hash, first run and end of the runs of each path, segment by segment."""
     for at in range(0, len(symbols) - window + 1, _SEGMENT):
         hashed = RollingHash(symbols[at : at + _SEGMENT + window - 1])
-        nodes = smallest_in_reach(hashed.runs(window // 2), window - window // 2 + 1)
-        start = np.flatnonzero(np.concatenate([[True], nodes[1:] != nodes[:-1]]))
+        inner = hashed.runs(node_size)
+        nodes = smallest_in_reach(inner, window - node_size + 1)
+        # A new path starts where the smallest k-mer is another one, be it of the same words.
+        starts = (nodes[1:] != nodes[:-1]) | (inner[: len(nodes) - 1] == nodes[:-1])
+        start = np.flatnonzero(np.concatenate([[True], starts]))
         stop = np.append(start[1:], len(nodes))
         yield nodes[start].view(np.int64), hashed.of(start, stop + window - 1).view(np.int64), start + at, stop + at
 
 
-def document_paths(docs: DataFrame, symbols: Symbols, window: int) -> DataFrame:
-    """``doc_id``, ``node``, ``path`` (its content hash), ``start`` and ``stop`` for every path in ``docs``."""
+def _joined_places(places: list[dict] | None, length: int) -> list[tuple[int, int, int]]:
+    """Stretches of runs (start, stop, how often they stand) with neighbours joined; all runs if ``places`` is null."""
+    if places is None:
+        return [(0, length, 1)]
+    out: list[tuple[int, int, int]] = []
+    for place in places:
+        start, stop, n = place["start"], place["stop"], min(place["n"], 2)
+        if out and out[-1][1] == start and out[-1][2] == n:
+            start = out.pop()[0]
+        out.append((start, stop, n))
+    return out
 
-    def rows(batches):
+
+def document_paths(docs: DataFrame, symbols: Symbols, window: int, node_size: int) -> DataFrame:
+    """Every path in the ``places`` of ``docs``, with its ``node``, content hash, ``start``, ``stop`` and count ``n``."""
+    columns = ["doc_id", "node", "path", "start", "stop", "n"]
+
+    def found(batches):
         for batch in batches:
-            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                for node, path, start, stop in paths(symbols(text.as_py()), window):
-                    same = pa.repeat(doc, len(node))
-                    yield pa.RecordBatch.from_arrays([same, *map(pa.array, (node, path, start, stop))], ["doc_id", "node", "path", "start", "stop"])
+            for doc, text, places in zip(batch["doc_id"], batch["text"].to_pylist(), batch["places"].to_pylist(), strict=True):
+                whole = symbols(text)
+                for start, stop, n in _joined_places(places, len(whole)):
+                    for node, path, first, last in paths(whole[start : stop + window - 1], window, node_size):
+                        yield pa.RecordBatch.from_arrays([pa.repeat(doc, len(node)), *map(pa.array, (node, path, first + start, last + start)), pa.repeat(n, len(node))], columns)
 
-    def joined(batches):
+    def rows(batches):
         held, size = [], 0
-        for batch in rows(batches):
+        for batch in found(batches):
             held.append(batch)
             size += len(batch)
             if size >= 50_000:
@@ -97,33 +116,31 @@ def document_paths(docs: DataFrame, symbols: Symbols, window: int) -> DataFrame:
             yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
     id_type = dict(docs.dtypes)["doc_id"]
-    texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    return texts.mapInArrow(joined, f"doc_id {id_type}, node bigint, path bigint, start bigint, stop bigint")
+    return docs.select("doc_id", "text", "places").mapInArrow(rows, f"doc_id {id_type}, node bigint, path bigint, start bigint, stop bigint, n bigint")
 
 
-def repeated_runs(docs: DataFrame, symbols: Symbols, window: int, only_later: bool) -> DataFrame:
+def repeated_runs(docs: DataFrame, symbols: Symbols, window: int, node_sizes: tuple[int, ...], only_later: bool) -> DataFrame:
     """Where runs of ``window`` symbols start that also start elsewhere: ``doc_id`` and its ``starts`` and ``stops``.
 
     With ``only_later``, elsewhere means in a document with a smaller ``doc_id``;
-    otherwise anywhere else, the same document included.
+    otherwise anywhere else, the same document included.  ``node_sizes`` grow, and
+    runs that are still open after the last are compared one by one.
     """
-    found = materialize(document_paths(docs, symbols, window))
-    # A node can also come back within one path, which is then longer than a single place allows.
-    returns = F.max(F.col("stop") - F.col("start")) > window - window // 2 + 1
-    nodes = found.groupBy("node").agg(F.count("*").alias("n"), returns.alias("returns")).where("n > 1 or returns").select("node")
-    found = materialize(found.join(nodes, "node"))
-    same = found.groupBy("node", "path").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"), returns.alias("returns"))
-    branching = same.groupBy("node").agg(((F.count("*") > 1) | F.max("returns")).alias("branches"))
-    found = materialize(found.join(same.drop("returns"), ["node", "path"]).join(branching, "node"))
-
-    is_repeated = F.col("doc_id") > F.col("first") if only_later else F.col("n") > 1
-    whole = found.where(is_repeated).select("doc_id", "start", "stop")
-    apart = found.where(F.col("branches") & (F.col("doc_id") == F.col("first")))
-    runs = materialize(_single_runs(docs, apart, symbols, window))
-    known = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.sum("n").alias("n")).where("n > 1")
-    single = runs.join(known, "run").where("doc_id > first" if only_later else "true").select("doc_id", "start", (F.col("start") + 1).alias("stop"))
-    spans = F.sort_array(F.collect_set(F.struct("start", "stop")))
-    spans = whole.union(single).groupBy("doc_id").agg(spans.alias("spans"))
+    texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+    asked = texts.withColumn("places", F.lit(None).cast("array<struct<start: bigint, stop: bigint, n: bigint>>"))
+    repeated = []
+    for node_size in (*node_sizes, window):
+        found = materialize(document_paths(asked, symbols, window, node_size))
+        nodes = found.groupBy("node").agg(F.count("*").alias("met"), (F.min("path") < F.max("path")).alias("branches"))
+        found = materialize(found.join(nodes.where("met > 1").drop("met"), "node"))
+        same = found.groupBy("path").agg(F.min("doc_id").alias("first"), F.sum("n").alias("stands"))
+        found = materialize(found.drop("n").join(same, "path"))
+        repeated.append(found.where("doc_id > first" if only_later else "stands > 1").select("doc_id", "start", "stop"))
+        # One document stands for all that have a path.
+        apart = found.where("branches and doc_id = first").groupBy("doc_id")
+        places = F.sort_array(F.collect_list(F.struct("start", "stop", F.col("stands").alias("n"))))
+        asked = texts.join(apart.agg(places.alias("places")), "doc_id")
+    spans = reduce(DataFrame.union, repeated).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     return spans.select("doc_id", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
 
 
@@ -133,21 +150,3 @@ def covered(length: int, starts: list[int] | None, stops: list[int] | None, wind
     np.add.at(edges, np.minimum(starts or [], length).astype(np.int64), 1)
     np.add.at(edges, np.minimum(np.add(stops or [], window - 1), length).astype(np.int64), -1)
     return np.cumsum(edges[:-1]) > 0
-
-
-def _single_runs(docs: DataFrame, apart: DataFrame, symbols: Symbols, window: int) -> DataFrame:
-    """``doc_id``, ``run`` (its hash), ``start`` and ``n`` for each run in the paths of ``apart``."""
-
-    def rows(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                text = symbols(row["text"])
-                for start, stop, n in zip(row["starts"], row["stops"], row["ns"], strict=True):
-                    run = RollingHash(text[start : stop + window - 1]).runs(window).view(np.int64)
-                    same = pa.repeat(pa.scalar(row["doc_id"], batch.schema.field("doc_id").type), len(run))
-                    yield pa.RecordBatch.from_arrays([same, pa.array(run), pa.array(np.arange(start, stop)), pa.repeat(n, len(run))], ["doc_id", "run", "start", "n"])
-
-    places = apart.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "n")).alias("places"))
-    places = places.select("doc_id", F.col("places.start").alias("starts"), F.col("places.stop").alias("stops"), F.col("places.n").alias("ns"))
-    id_type = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").join(places, "doc_id").mapInArrow(rows, f"doc_id {id_type}, run bigint, start bigint, n bigint")

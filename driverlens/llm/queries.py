@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driverlens.llm import decontaminate, language, licenses, line_dedup, simhash, substring_dedup, suffix_dedup
+from driverlens.llm import decontaminate, language, licenses, line_dedup, neighbours, simhash, substring_dedup, suffix_dedup
 from driverlens.llm.bpe import BytePairCodec
 from driverlens.tables import read_table
 
@@ -92,3 +92,10 @@ def without_repeated_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the runs of 50 words that an earlier document has."""
     found = substring_dedup.drop_repeated_runs(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth one."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+    return found.select(F.col("query_id").cast("bigint"), "rank", F.col("vec_id").cast("bigint"), "score")

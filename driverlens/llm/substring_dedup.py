@@ -46,6 +46,6 @@ def drop_repeated_runs(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
         return pa.array(rows, pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()}))
 
     docs = docs.drop("n_words", "n_removed")
-    found = docs.join(repeated_runs(docs, word_symbols, window, only_later=True), "doc_id", "left")
+    found = docs.join(repeated_runs(docs, word_symbols, window, (window // 2,), only_later=True), "doc_id", "left")
     found = found.withColumn("_kept", keep("text", "starts", "stops"))
     return found.select(*(c for c in docs.columns if c != "text"), "_kept.*")

@@ -38,5 +38,5 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_BYTES) -> DataF
         return pa.array(rows, pa.struct({"kept": pa.binary(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64()}))
 
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    found = docs.join(repeated_runs(docs, byte_symbols, window, only_later=False), "doc_id", "left")
+    found = docs.join(repeated_runs(docs, byte_symbols, window, (window // 2, window * 7 // 8), only_later=False), "doc_id", "left")
     return found.withColumn("_kept", keep("text", "starts", "stops")).select(*docs.columns, "_kept.*")
