@@ -52,4 +52,6 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = work_path(df.sparkSession, "tables")
     df.write.parquet(path)
+    # Shuffle files stay on the executors' disks until the driver collects what refers to them.
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
