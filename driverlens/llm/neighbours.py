@@ -115,7 +115,7 @@ def _in_blocks(asked: DataFrame, index: DataFrame) -> tuple[DataFrame, DataFrame
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
     asked = asked.join(leaves, "leaf").withColumn("query_part", own("query_id", "query_parts")).withColumn("row_part", every("row_parts"))
     index = index.join(leaves, "leaf").withColumn("row_part", own("vec_id", "row_parts")).withColumn("query_part", every("query_parts"))
-    return asked, index
+    return asked.drop("query_parts", "row_parts"), index.drop("query_parts", "row_parts")
 
 
 def _nearest(pairs: DataFrame, k: int) -> DataFrame:

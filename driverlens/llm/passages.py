@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driverlens.session import materialize
+from driverlens.session import discard, materialize
 
 Symbols = Callable[[str], np.ndarray]
 _BASE = 0x9E3779B97F4A7C15
@@ -66,54 +66,43 @@ def smallest_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[reach - 1 : reach - 1 + count])
 
 
-def paths(symbols: np.ndarray, window: int, node_size: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Node, content hash, first run and end of the runs of each path, segment by segment."""
-    for at in range(0, len(symbols) - window + 1, _SEGMENT):
-        hashed = RollingHash(symbols[at : at + _SEGMENT + window - 1])
+def paths(symbols: np.ndarray, counts: np.ndarray, window: int, node_size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Node, content hash, first run, end and count of each path among the runs whose count isn't 0."""
+    for at in range(0, len(counts), _SEGMENT):
+        hashed, count = RollingHash(symbols[at : at + _SEGMENT + window - 1]), counts[at : at + _SEGMENT]
         inner = hashed.runs(node_size)
         nodes = smallest_in_reach(inner, window - node_size + 1)
         # A new path starts where the smallest k-mer is another one, be it of the same words.
-        starts = (nodes[1:] != nodes[:-1]) | (inner[: len(nodes) - 1] == nodes[:-1])
+        starts = (nodes[1:] != nodes[:-1]) | (inner[: len(nodes) - 1] == nodes[:-1]) | (count[1:] != count[:-1])
         start = np.flatnonzero(np.concatenate([[True], starts]))
         stop = np.append(start[1:], len(nodes))
-        yield nodes[start].view(np.int64), hashed.of(start, stop + window - 1).view(np.int64), start + at, stop + at
+        start, stop = start[count[start] > 0], stop[count[start] > 0]
+        yield nodes[start].view(np.int64), hashed.of(start, stop + window - 1).view(np.int64), start + at, stop + at, count[start]
 
 
-def _joined_places(places: list[dict] | None, length: int) -> list[tuple[int, int, int]]:
-    """Stretches of runs (start, stop, how often they stand) with neighbours joined; all runs if ``places`` is null."""
-    if places is None:
-        return [(0, length, 1)]
-    out: list[tuple[int, int, int]] = []
-    for place in places:
-        start, stop, n = place["start"], place["stop"], min(place["n"], 2)
-        if out and out[-1][1] == start and out[-1][2] == n:
-            start = out.pop()[0]
-        out.append((start, stop, n))
-    return out
+def _run_counts(runs: int, places: list[dict] | None) -> np.ndarray:
+    """How often each run is known to stand, up to 2: once if ``places`` is null, else 0 outside of them."""
+    counts = np.full(max(runs, 0), places is None, np.int64)
+    for place in places or ():
+        counts[place["start"] : place["stop"]] = min(place["n"], 2)
+    return counts
 
 
 def document_paths(docs: DataFrame, symbols: Symbols, window: int, node_size: int) -> DataFrame:
     """Every path in the ``places`` of ``docs``, with its ``node``, content hash, ``start``, ``stop`` and count ``n``."""
-    columns = ["doc_id", "node", "path", "start", "stop", "n"]
 
-    def found(batches):
+    def rows(batches):
         for batch in batches:
-            for doc, text, places in zip(batch["doc_id"], batch["text"].to_pylist(), batch["places"].to_pylist(), strict=True):
+            held, size = [], 0
+            for number, (text, places) in enumerate(zip(batch["text"].to_pylist(), batch["places"].to_pylist(), strict=True)):
                 whole = symbols(text)
-                for start, stop, n in _joined_places(places, len(whole)):
-                    for node, path, first, last in paths(whole[start : stop + window - 1], window, node_size):
-                        yield pa.RecordBatch.from_arrays([pa.repeat(doc, len(node)), *map(pa.array, (node, path, first + start, last + start)), pa.repeat(n, len(node))], columns)
-
-    def rows(batches):
-        held, size = [], 0
-        for batch in found(batches):
-            held.append(batch)
-            size += len(batch)
-            if size >= 50_000:
-                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-                held, size = [], 0
-        if held:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                for found in paths(whole, _run_counts(len(whole) - window + 1, places), window, node_size):
+                    held.append((np.full(len(found[0]), number), *found))
+                    size += len(found[0])
+                if held and (size >= 100_000 or number == len(batch) - 1):
+                    numbers, *columns = map(np.concatenate, zip(*held, strict=True))
+                    yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(numbers)), *map(pa.array, columns)], ["doc_id", "node", "path", "start", "stop", "n"])
+                    held, size = [], 0
 
     id_type = dict(docs.dtypes)["doc_id"]
     return docs.select("doc_id", "text", "places").mapInArrow(rows, f"doc_id {id_type}, node bigint, path bigint, start bigint, stop bigint, n bigint")
@@ -128,18 +117,22 @@ def repeated_runs(docs: DataFrame, symbols: Symbols, window: int, node_sizes: tu
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     asked = texts.withColumn("places", F.lit(None).cast("array<struct<start: bigint, stop: bigint, n: bigint>>"))
+    stands = (F.min("doc_id").alias("first"), F.sum("n").alias("stands"))
+    is_repeated = "doc_id > first" if only_later else "stands > 1"
     repeated = []
     for node_size in (*node_sizes, window):
         found = materialize(document_paths(asked, symbols, window, node_size))
-        nodes = found.groupBy("node").agg(F.count("*").alias("met"), (F.min("path") < F.max("path")).alias("branches"))
-        found = materialize(found.join(nodes.where("met > 1").drop("met"), "node"))
-        same = found.groupBy("path").agg(F.min("doc_id").alias("first"), F.sum("n").alias("stands"))
-        found = materialize(found.drop("n").join(same, "path"))
-        repeated.append(found.where("doc_id > first" if only_later else "stands > 1").select("doc_id", "start", "stop"))
-        # One document stands for all that have a path.
-        apart = found.where("branches and doc_id = first").groupBy("doc_id")
-        places = F.sort_array(F.collect_list(F.struct("start", "stop", F.col("stands").alias("n"))))
-        asked = texts.join(apart.agg(places.alias("places")), "doc_id")
+        nodes = found.groupBy("node").agg(F.count("*").alias("met"), (F.min("path") < F.max("path")).alias("branches"), *stands)
+        met = materialize(found.join(nodes.where("met > 1").drop("met"), "node"))
+        discard(found)
+        repeated.append(met.where(f"not branches and {is_repeated}").select("doc_id", "start", "stop"))
+        if node_size < window:  # else nodes are whole runs, and none branches
+            branching = met.where("branches").drop("first", "stands")
+            branching = materialize(branching.join(branching.groupBy("path").agg(*stands), "path").drop("node", "path"))
+            repeated.append(branching.where(is_repeated).select("doc_id", "start", "stop"))
+            # One document stands for all that have a path.
+            places = F.collect_list(F.struct("start", "stop", F.col("stands").alias("n"))).alias("places")
+            asked = texts.join(branching.where("doc_id = first").groupBy("doc_id").agg(places), "doc_id")
     spans = reduce(DataFrame.union, repeated).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     return spans.select("doc_id", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
 
