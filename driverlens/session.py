@@ -8,6 +8,7 @@ storage; where it is unset, a folder beside the warehouse serves instead.
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,10 @@ RECOMMENDED_CONF = {
 }
 
 
+#: The folders of tables that this process wrote.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName("driverlens")
@@ -54,4 +59,13 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     # Shuffle files stay on the executors' disks until the driver collects what refers to them.
     df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that ``materialize`` returned and nothing needs any more."""
+    sc = table.sparkSession.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(_written.pop(table))
+    path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
