@@ -21,7 +21,7 @@ def month_start(year: Column | str, month: Column | str) -> Column:
 
 def month_index(year: Column | str, month: Column | str) -> Column:
     """Months since year 0, so that consecutive months differ by one."""
-    return _col(year) * 12 + _col(month) - 1
+    return _col(year).cast("bigint") * 12 + _col(month) - 1
 
 
 def months_since_origin_expr(year: Column | str, month: Column | str, origin_year: Column) -> Column:

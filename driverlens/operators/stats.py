@@ -36,19 +36,24 @@ def pair_count(x: Column | str, y: Column | str) -> Column:
     return F.count(px)
 
 
+def varies(x: Column) -> Column:
+    """Whether a column has two different values; a variance merged from partitions can't tell, as it is rounded."""
+    return F.min(x) < F.max(x)
+
+
 def guarded_corr(x: Column | str, y: Column | str, min_pairs: int = 2) -> Column:
     """Pearson correlation over complete pairs; null if too few pairs or a side is constant."""
     px, py = paired(x, y)
     vx, vy = F.var_pop(px), F.var_pop(py)
     r = F.covar_pop(px, py) / F.sqrt(vx * vy)
-    return F.when((F.count(px) >= min_pairs) & (vx > 0) & (vy > 0), r)
+    return F.when((F.count(px) >= min_pairs) & varies(px) & varies(py), r)
 
 
 def guarded_slope(y: Column | str, x: Column | str, min_pairs: int = 2) -> Column:
     """Least-squares slope of ``y`` on ``x``; null if too few pairs or ``x`` is constant."""
     px, py = paired(x, y)
     vx = F.var_pop(px)
-    return F.when((F.count(px) >= min_pairs) & (vx > 0), F.covar_pop(px, py) / vx)
+    return F.when((F.count(px) >= min_pairs) & varies(px), F.covar_pop(px, py) / vx)
 
 
 def guarded_intercept(y: Column | str, x: Column | str, min_pairs: int = 2) -> Column:

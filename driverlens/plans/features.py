@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from driverlens.catalog import FEATURES, TARGET
 from driverlens.functions.calendar import cyclic, months_since_origin_expr
 from driverlens.operators.latest import keep_first
+from driverlens.operators.stats import varies
 from driverlens.operators.windows import (
     growth_expr,
     oscillation_expr,
@@ -104,8 +105,8 @@ def standardize(features: DataFrame, columns=None, fit_on: DataFrame | None = No
 
 
 def fit_moments(df: DataFrame, columns) -> dict[str, tuple[float | None, float | None]]:
-    """Mean and population sd of each column: one aggregate row, fetched once."""
-    row = df.agg(*[F.struct(F.avg(c).alias("m"), F.stddev_pop(c).alias("s")).alias(c) for c in columns]).first()
+    """Mean and population sd (null if constant) of each column: one aggregate row, fetched once."""
+    row = df.agg(*[F.struct(F.avg(c).alias("m"), F.when(varies(F.col(c)), F.stddev_pop(c)).alias("s")).alias(c) for c in columns]).first()
     return {c: (row[c]["m"], row[c]["s"]) for c in columns}
 
 

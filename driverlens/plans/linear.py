@@ -21,6 +21,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driverlens.operators.stats import varies
+
 # Eigenvalues of the covariance matrix below this fraction of the largest are
 # treated as exact zeros (directions the design cannot identify).
 RELATIVE_EIGEN_CUTOFF = 1e-11
@@ -110,8 +112,9 @@ def regression_scores(scored: DataFrame, actual: str, predicted: str, groups: Se
     err = F.when(both, a - p)
     sse = F.sum(err * err)
     sst = F.count(err) * F.var_pop(F.when(both, a))
+    target_varies = varies(F.when(both, a))
     return scored.groupBy(*groups).agg(
         F.count(err).alias("n"),
-        F.when((F.count(err) > 0) & (sst > 0), 1 - sse / sst).alias("r2"),
+        F.when(target_varies, 1 - sse / sst).alias("r2"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
     )

@@ -70,6 +70,9 @@ def coefficient_importance(fit: linear.LinearFit, spark: SparkSession) -> DataFr
     )
 
 
+LINEAR_MODELS = ("linear_regression", "ridge_regression")
+
+
 def with_linear_predictions(frame: DataFrame, fits: dict[str, linear.LinearFit]) -> DataFrame:
     return frame.withColumns({col: fit.prediction(Z) for col, fit in fits.items()})
 

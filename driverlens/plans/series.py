@@ -55,8 +55,9 @@ def align_gas_series(current: DataFrame) -> DataFrame:
 
 def regional_target_from_parsed(cells: DataFrame) -> DataFrame:
     """Newest landing per (region, source); the primary source when it has rows, else the fallback."""
+    cells = cells.filter(F.col("source").isin(*SOURCE_PREFERENCE))
     newest = newest_landing(cells, ["region", "source"], PERIOD, ["temp_anomaly_C"])
-    rank = F.coalesce(F.array_position(F.array(*[F.lit(s) for s in SOURCE_PREFERENCE]), F.col("source")), F.lit(99))
+    rank = F.array_position(F.array(*[F.lit(s) for s in SOURCE_PREFERENCE]), F.col("source"))
     preferred = F.min(rank).over(Window.partitionBy("region"))
     return (
         newest.withColumn("_rank", rank)

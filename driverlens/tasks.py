@@ -19,7 +19,7 @@ from driverlens.plans import series
 from driverlens.session import materialize, work_path
 from driverlens.sources import events, gas, grid, indicators, solar
 from driverlens.streaming import ingest, upsert
-from driverlens.tables import read_table
+from driverlens.tables import input_files, read_table
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -121,7 +121,7 @@ def approx_distinct_series(spark, tables_dir):
 def approx_landing_volume(spark, tables_dir):
     """Per landing day: exact distinct lines, approximate distinct landed files."""
     lines = _t(spark, tables_dir, "gas_lines").select("line_id", "file", "landed_at").dropDuplicates(["line_id"])
-    return lines.groupBy(F.to_date("landed_at").alias("day")).agg(
+    return lines.groupBy(F.to_date(F.to_utc_timestamp("landed_at", F.current_timezone())).alias("day")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.approx_count_distinct(F.struct("file", "landed_at"), 0.01).alias("landings"),
     )
@@ -159,12 +159,12 @@ _FEATURES: dict = {}
 
 
 def engineer_features(spark, tables_dir):
-    """The feature table, checkpointed once per session and tables folder.
+    """The feature table, built once per session and state of the input files.
 
     Every model and diagnostic job starts from it, so it is a stage table:
-    built once, then read from the checkpoint folder by the jobs after it.
+    written once, then read by the jobs after it until an input file changes.
     """
-    key = (spark.sparkContext.applicationId, tables_dir)
+    key = (spark.sparkContext.applicationId, input_files(spark, tables_dir))
     if key not in _FEATURES:
         _FEATURES[key] = materialize(feat.engineer_features(prepare_panel(spark, tables_dir)))
     return _FEATURES[key]
@@ -240,7 +240,9 @@ def chronological_holdout_metrics(spark, tables_dir):
     from driverlens.plans.linear import regression_scores
 
     long = models.predictions_long(_linear_predictions(spark, tables_dir, "chronological"))
-    return regression_scores(models.test_rows(long), "actual", "predicted", ["model"])
+    scores = regression_scores(models.test_rows(long), "actual", "predicted", ["model"])
+    names = spark.createDataFrame([(m,) for m in models.LINEAR_MODELS], "model string")
+    return names.join(scores, "model", "left").fillna(0, ["n"])
 
 
 def residual_distribution(spark, tables_dir):
@@ -367,8 +369,8 @@ _RUNS: dict = {}
 
 
 def _model_run(spark, tables_dir) -> "models.ModelRun":
-    """The four fitted models for a tables folder, fitted once per session."""
-    key = (spark.sparkContext.applicationId, tables_dir)
+    """The four fitted models, fitted once per session and state of the input files."""
+    key = (spark.sparkContext.applicationId, input_files(spark, tables_dir))
     if key not in _RUNS:
         _RUNS[key] = jobs.fit_all(engineer_features(spark, tables_dir))
     return _RUNS[key]
