@@ -90,15 +90,16 @@ def usable(vector: Column) -> Column:
 
 
 def _nearest_in_block(asked: pa.Table, index: pa.Table, k: int) -> pa.Table:
-    """The exact distances of the ``k`` nearest rows of ``index`` for each query in ``asked``."""
+    """The exact distances of the ``k`` nearest rows of ``index`` for each query in ``asked``, in the leaves it visits."""
     found = {"query_id": [], "vec_id": [], "score": []}
     if len(asked) and len(index):
         queries, rows = _matrix(asked["query"].combine_chunks()), _matrix(index["embedding"].combine_chunks())
-        ids = index["vec_id"].to_numpy()
-        for query_id, query, rough in zip(asked["query_id"].to_pylist(), queries, _squares(queries, rows), strict=True):
-            rough[ids == query_id] = np.inf
-            limit = np.partition(rough, k - 1)[k - 1] if len(rough) > k else np.inf
-            near = np.flatnonzero((rough <= limit + 1e-9 * (1 + abs(limit))) & (ids != query_id))  # rounding may part equals
+        ids, leaf = index["vec_id"].to_numpy(), index["leaf"].to_numpy()
+        for query_id, leaves, query in zip(asked["query_id"].to_pylist(), asked["leaves"].to_pylist(), queries, strict=True):
+            own = np.flatnonzero(np.isin(leaf, leaves) & (ids != query_id))
+            rough = _squares(query[None], rows[own])[0]
+            limit = np.partition(rough, k - 1)[k - 1] if len(own) > k else np.inf
+            near = own[rough <= limit + 1e-9 * (1 + abs(limit))]  # rounding may part equals
             score = np.sqrt(((rows[near] - query) ** 2).sum(axis=1))
             best = np.lexsort((ids[near], score))[:k]
             found["query_id"] += [query_id] * len(best)
@@ -107,15 +108,21 @@ def _nearest_in_block(asked: pa.Table, index: pa.Table, k: int) -> pa.Table:
     return pa.table(found, pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}))
 
 
-def _in_blocks(asked: DataFrame, index: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Deal the queries and the rows of every leaf into blocks of bounded size, each pair of blocks together once."""
-    parts = lambda rows, name: rows.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
-    leaves = F.broadcast(parts(asked, "query_parts").join(parts(index, "row_parts"), "leaf"))  # a row for each leaf of the tree
+def _in_blocks(visits: DataFrame, queries: DataFrame, index: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal queries and rows into blocks of bounded size: small leaves share one, and large leaves are split."""
     own = lambda key, n: F.pmod(F.xxhash64(key), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
-    asked = asked.join(leaves, "leaf").withColumn("query_part", own("query_id", "query_parts")).withColumn("row_part", every("row_parts"))
-    index = index.join(leaves, "leaf").withColumn("row_part", own("vec_id", "row_parts")).withColumn("query_part", every("query_parts"))
-    return asked.drop("query_parts", "row_parts"), index.drop("query_parts", "row_parts")
+    leaves = index.groupBy("leaf").agg(F.count("*").alias("n"), F.ceil(F.count("*") / BLOCK_ROWS).alias("row_parts"))
+    block = F.floor(F.sum("n").over(Window.orderBy("leaf")) / BLOCK_ROWS)  # over a row for each leaf of the tree
+    leaves = F.broadcast(materialize(leaves.select("leaf", "row_parts", block.alias("block"))))
+    asked = visits.join(leaves, "leaf").withColumn("row_part", every("row_parts"))
+    asked = asked.groupBy("query_id", "block", "row_part").agg(F.collect_set("leaf").alias("leaves")).join(queries, "query_id")
+    asked = materialize(asked)
+    parts = F.broadcast(asked.groupBy("block", "row_part").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("query_parts")))
+    index = index.join(leaves, "leaf").withColumn("row_part", own("vec_id", "row_parts"))
+    asked = asked.join(parts, ["block", "row_part"]).withColumn("query_part", own("query_id", "query_parts"))
+    index = index.join(parts, ["block", "row_part"]).withColumn("query_part", every("query_parts"))
+    return asked.drop("query_parts"), index.drop("query_parts", "row_parts")
 
 
 def _nearest(pairs: DataFrame, k: int) -> DataFrame:
@@ -142,7 +149,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     rows = usable_rows.where(right_size).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
     queries = queries.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")) & right_size)
-    queries = queries.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
+    queries = queries.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query")).dropDuplicates(["query_id"])
 
     sample = usable_rows.where(right_size).where(F.rand(4) < SAMPLE_ROWS / max(total, 1)).select("embedding").toArrow()
     points = _matrix(sample["embedding"].combine_chunks()) if len(sample) else np.zeros((1, max(size, 1)))
@@ -161,8 +168,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
         found = [[node for node, _ in zip(shared.value.best_bins(q), range(visits), strict=False)] for q in _matrix(embeddings)] if len(embeddings) else []
         return pa.array(found, pa.list_(pa.int32()))
 
-    asked, index = _in_blocks(materialize(queries.withColumn("leaf", F.explode(bins("query")))), index)
-    block = ["leaf", "query_part", "row_part"]
+    asked, index = _in_blocks(queries.select("query_id", F.explode(bins("query")).alias("leaf")), queries, index)
+    block = ["block", "row_part", "query_part"]
     pairs = asked.groupBy(*block).cogroup(index.groupBy(*block))
     pairs = pairs.applyInArrow(lambda a, b: _nearest_in_block(a, b, k), "query_id bigint, vec_id bigint, score double")
     return _nearest(pairs, k).select("query_id", "rank", "vec_id", "score")
