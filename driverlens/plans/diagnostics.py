@@ -320,6 +320,12 @@ def smooth_residuals(by_period: DataFrame, n: int = 6) -> DataFrame:
     return by_period.select("model", "date", "residual_mean", smooth.alias("residual_smooth"))
 
 
+def regional_residual_trends(test_long: DataFrame, n: int = 6) -> DataFrame:
+    """Trailing mean residual over this and the ``n - 1`` previous dates of the same region and model."""
+    trend = rolling_mean_expr("residual", ["region", "model"], ["date"], n)
+    return test_long.select("region", "model", "date", "residual", trend.alias("residual_trend"))
+
+
 def value_range(test_long: DataFrame) -> DataFrame:
     return test_long.agg(
         F.least(F.min("actual"), F.min("predicted")).alias("low"),

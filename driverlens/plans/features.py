@@ -7,7 +7,7 @@ then broadcast back to every region's rows of that date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driverlens.catalog import FEATURES, TARGET
@@ -37,25 +37,28 @@ TEST_PERCENT = 30
 TRAIN_PERCENT = 70
 
 
+def derived_columns(keys: list[str], order: list[str]) -> dict[str, Column]:
+    """The 11 features that follow from a sequence of months, for each series in ``keys``."""
+    origin = F.min("year").over(Window.partitionBy(*keys))
+    return {
+        "months_since_1960": months_since_origin_expr("year", "month", origin),
+        "co2_growth": growth_expr("co2_ppm", keys, order),
+        "ch4_growth": growth_expr("ch4_ppb", keys, order),
+        "n2o_growth": growth_expr("n2o_ppb", keys, order),
+        "co2_ppm_ma12": rolling_mean_expr("co2_ppm", keys, order),
+        "ch4_ppb_ma12": rolling_mean_expr("ch4_ppb", keys, order),
+        "solar_W_m2_ma12": rolling_mean_expr("solar_W_m2", keys, order),
+        "aerosol_AOD_ma12": rolling_mean_expr("aerosol_AOD", keys, order),
+        "cum_aerosol": running_total_expr("aerosol_AOD", keys, order, divisor=100),
+        "enso_proxy": oscillation_expr(keys, order),
+        "co2_x_solar": (F.col("co2_ppm") - F.lit(CO2_CENTRE)) * (F.col("solar_W_m2") - F.lit(SOLAR_CENTRE)),
+    }
+
+
 def per_date_features(prepared: DataFrame) -> DataFrame:
-    """The 11 date-level derived features on the per-date sequence."""
+    """The date-level derived features on the per-date sequence."""
     seq = keep_first(prepared, ["date"], ["region"], ["year", "month", *DRIVERS])
-    order = ["date"]
-    origin = F.min("year").over(Window.partitionBy())
-    return seq.select(
-        "date",
-        months_since_origin_expr("year", "month", origin).alias("months_since_1960"),
-        growth_expr("co2_ppm", [], order).alias("co2_growth"),
-        growth_expr("ch4_ppb", [], order).alias("ch4_growth"),
-        growth_expr("n2o_ppb", [], order).alias("n2o_growth"),
-        rolling_mean_expr("co2_ppm", [], order).alias("co2_ppm_ma12"),
-        rolling_mean_expr("ch4_ppb", [], order).alias("ch4_ppb_ma12"),
-        rolling_mean_expr("solar_W_m2", [], order).alias("solar_W_m2_ma12"),
-        rolling_mean_expr("aerosol_AOD", [], order).alias("aerosol_AOD_ma12"),
-        running_total_expr("aerosol_AOD", [], order, divisor=100).alias("cum_aerosol"),
-        oscillation_expr([], order).alias("enso_proxy"),
-        ((F.col("co2_ppm") - F.lit(CO2_CENTRE)) * (F.col("solar_W_m2") - F.lit(SOLAR_CENTRE))).alias("co2_x_solar"),
-    )
+    return seq.select("date", *(column.alias(name) for name, column in derived_columns([], ["date"]).items()))
 
 
 def engineer_features(prepared: DataFrame) -> DataFrame:

@@ -89,9 +89,11 @@ class RankResult:
     metrics: DataFrame
 
 
-def rank_drivers(spark: SparkSession, raw: RawTables, boosting_rounds: int = models.BOOSTING["maxIter"]) -> RankResult:
+def rank_drivers(
+    spark: SparkSession, raw: RawTables, boosting_rounds: int = models.BOOSTING["maxIter"], panel: DataFrame | None = None
+) -> RankResult:
     """Features -> four fitted regressions -> importance scores and predictions."""
-    features = build_features(raw)
+    features = build_features(raw, panel)
     run = fit_all(features, boosting_rounds=boosting_rounds)
     imp = materialize(importance(run, spark))
     preds = materialize(run.predictions())
@@ -177,7 +179,7 @@ def run_analysis(spark: SparkSession, raw: RawTables, root: str, boosting_rounds
         try:
             rows = fn()
         except Exception as exc:
-            report.append((name, "failed", None, time.time() - start, f"{type(exc).__name__}: {exc}"[:500]))
+            report.append((name, "failed", None, time.time() - start, f"{type(exc).__name__}: {exc}"))
             return False
         report.append((name, "ok", rows, time.time() - start, None))
         return True
@@ -190,7 +192,7 @@ def run_analysis(spark: SparkSession, raw: RawTables, root: str, boosting_rounds
         return state["panel"].count()
 
     def model():
-        res = rank_drivers(spark, raw, boosting_rounds)
+        res = rank_drivers(spark, raw, boosting_rounds, state["panel"])
         state["result"] = res
         for name, df in (("features", res.features), ("importance", res.importance), ("predictions", res.predictions)):
             stage.write_stage(df, root, name)

@@ -8,7 +8,6 @@ estimators fitted on the cached training rows.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -30,7 +29,7 @@ SEED = 42
 FOREST = {"numTrees": 200, "maxDepth": 8}
 BOOSTING = {"maxIter": 300, "maxDepth": 4, "rate": 0.05}
 PERMUTATION_REPEATS = 10
-PERMUTATION_BLOCK = 100_000  # rows per shuffle block
+ORDER_BITS = 12  # leading hash bits that deal rows into buckets when they are numbered
 
 
 def modelling_frame(features: DataFrame, split: str = "hash", fit_on_train: bool = False) -> DataFrame:
@@ -131,51 +130,68 @@ def impurity_importance(spark: SparkSession, forest, boosting) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, random_forest double, gradient_boosting double")
 
 
-def permutation_importance(model, test: DataFrame, repeats: int = PERMUTATION_REPEATS, seed: int = SEED, block: int = PERMUTATION_BLOCK) -> DataFrame:
+def _positions(rows: DataFrame) -> DataFrame:
+    """Number the rows of each ``rep`` from 1 in the order of their hash ``_h``, without a task that sees them all.
+
+    The leading bits of the hash deal rows into buckets; a row's position is its
+    place in its bucket plus the rows in earlier ones.
+    """
+    rows = rows.withColumn("_bucket", F.shiftright("_h", 64 - ORDER_BITS))
+    earlier = Window.partitionBy("rep").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("rep", "_bucket").agg(F.count("*").alias("_n"))
+    offsets = sizes.select("rep", "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("rep", "_bucket").orderBy("_h", *KEY))
+    return rows.withColumn("_place", place).join(F.broadcast(offsets), ["rep", "_bucket"]).withColumn("_pos", F.col("_place") + F.col("_offset"))
+
+
+def donor_pairs(rows: DataFrame, values: Sequence[str], repeats: int, seed: int = SEED) -> DataFrame:
+    """Each row once per repeat with the ``donor`` values of another; every row is the donor exactly once."""
+    each = F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("rep")
+    own = _positions(rows.withColumns({"rep": F.lit(0), "_h": F.xxhash64(F.lit(seed), F.lit(0), *KEY)}))
+    own = own.drop("rep", "_h", "_bucket", "_place", "_offset").select("*", each)
+    donors = rows.select(*KEY, F.array(*values).alias("donor"), each).withColumn("_h", F.xxhash64(F.lit(seed), "rep", *KEY))
+    return own.join(_positions(donors).select("rep", "_pos", "donor"), ["rep", "_pos"]).drop("_pos")
+
+
+def permutation_importance(model, test: DataFrame, repeats: int = PERMUTATION_REPEATS, seed: int = SEED) -> DataFrame:
     """Drop in test R-squared when one feature's values are shuffled among the test rows.
 
-    For each feature and repeat, rows are hashed into blocks of about
-    ``block`` rows; within a block, two independent hash orders pair every row
-    with a donor row, which is a random permutation of the block.  One
-    ``transform`` scores all features x repeats at once; R-squared is then
-    aggregated per (feature, repeat) and summarised as mean and population sd.
+    Each repeat pairs every row with a random donor row.  Only then are rows
+    multiplied by feature, each copy taking one value from the donor, so the
+    shuffle carries a copy per repeat and not per feature.
     """
     pred = model.getOrDefault("predictionCol")
     zcols = [Z + f for f in FEATURES]
-    rows = test.select(*KEY, TARGET, *zcols).withColumn("_row", F.xxhash64(*KEY))
-    n = rows.count()
-    if n == 0:
+    rows = test.select(*KEY, TARGET, *zcols)
+    base = linear.regression_scores(model.transform(assembled(rows)), TARGET, pred).first()
+    if not base["n"]:
         return test.sparkSession.createDataFrame([], "feature string, permutation double, permutation_std double")
-    blocks = max(1, math.ceil(n / block))
-    base = linear.regression_scores(model.transform(assembled(rows)), TARGET, pred).select(F.col("r2").alias("_base"))
-    base_r2 = base.first()["_base"]
-
-    grid = rows.select(
-        "*",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("f"), F.lit(r).alias("rep")) for i in range(len(FEATURES)) for r in range(repeats)])).alias("_g"),
-    ).select("*", "_g.f", "_g.rep").drop("_g")
-
-    def h(salt: int):
-        return F.xxhash64(F.lit(seed), F.lit(salt), "rep", "f", "_row")
-
-    grid = grid.withColumn("_block", F.pmod(h(0), F.lit(blocks)))
-    w1 = Window.partitionBy("rep", "f", "_block").orderBy(h(1), "_row")
-    w2 = Window.partitionBy("rep", "f", "_block").orderBy(h(2), "_row")
-    own = F.element_at(F.array(*[F.col(c) for c in zcols]), F.col("f") + 1)
-    receivers = grid.withColumn("_pos", F.row_number().over(w1))
-    donors = grid.select("rep", "f", "_block", F.row_number().over(w2).alias("_pos"), own.alias("_donor"))
-    swapped = receivers.join(donors, ["rep", "f", "_block", "_pos"]).withColumns(
-        {c: F.when(F.col("f") == i, F.col("_donor")).otherwise(F.col(c)) for i, c in enumerate(zcols)}
-    )
-    scored = model.transform(assembled(swapped))
-    r2 = linear.regression_scores(scored, TARGET, pred, ["f", "rep"])
-    drops = r2.withColumn("drop", F.lit(base_r2) - F.col("r2"))
+    swapped = donor_pairs(rows, zcols, repeats, seed).withColumn("f", F.explode(F.sequence(F.lit(0), F.lit(len(zcols) - 1))))
+    swapped = swapped.withColumns({c: F.when(F.col("f") == i, F.col("donor")[i]).otherwise(F.col(c)) for i, c in enumerate(zcols)}).drop("donor")
+    r2 = linear.regression_scores(model.transform(assembled(swapped)), TARGET, pred, ["f", "rep"])
+    drops = r2.withColumn("drop", F.lit(base["r2"]) - F.col("r2"))
     names = F.element_at(F.array(*[F.lit(f) for f in FEATURES]), F.col("f") + 1)
     return drops.groupBy("f").agg(F.avg("drop").alias("permutation"), F.stddev_pop("drop").alias("permutation_std")).select(
         names.alias("feature"), "permutation", "permutation_std"
     )
 
 
+RANKING_METHODS = ["linear_std_coef", "random_forest", "gradient_boosting", "permutation"]
+ORIGINS = {"GHG": "human", "Natural": "natural", "Solar": "natural", "Seasonal": "time", "Temporal": "time"}
+
+
+def group_importance(importance: DataFrame) -> DataFrame:
+    """Total importance of each driver category, and its share, under every ranking method that gave scores."""
+    pair = F.explode(F.array(*(F.struct(F.lit(m).alias("method"), F.col(m).alias("score")) for m in RANKING_METHODS))).alias("m")
+    origin = F.create_map(*(F.lit(x) for item in ORIGINS.items() for x in item))[F.col("category")]
+    totals = importance.select("category", pair).where("m.score is not null").groupBy("m.method", "category").agg(
+        F.count("*").alias("features"), F.sum("m.score").alias("importance")
+    )
+    whole = F.sum("importance").over(Window.partitionBy("method"))
+    share = F.when(whole > 0, F.col("importance") / whole)
+    return totals.select("method", "category", origin.alias("origin"), "features", "importance", share.alias("share"))
+
+
 def importance_table(coefficients: DataFrame, impurity: DataFrame, permutation: DataFrame) -> DataFrame:
     """All four rankings side by side with categories, sorted by permutation score."""
     cat = F.lit(None).cast("string")

@@ -8,6 +8,7 @@ storage; where it is unset, a folder beside the warehouse serves instead.
 from __future__ import annotations
 
 import uuid
+from hashlib import sha256
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), *parts, uuid.uuid4().hex])
 
 
+def output_root(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Where ``job`` keeps its tables for the inputs in ``tables_dir``: the same place on every run."""
+    return f"{checkpoint_root(spark)}/{job}/{sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet in the shared working folder and read it back.
 

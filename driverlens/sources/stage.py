@@ -60,3 +60,8 @@ def read_stage(spark: SparkSession, root: str, name: str, schema: str, fmt: str
     if fmt == "csv":
         return reader.option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
     return reader.format(fmt).load(path)
+
+
+def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write ``df`` as the new Parquet version of table ``name`` and read that version back."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_stage(df, root, name, "parquet"))

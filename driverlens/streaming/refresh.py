@@ -26,7 +26,6 @@ PANEL_SCHEMA = (
     "year int, month int, region string, date date, temp_anomaly_C double, co2_ppm double, ch4_ppb double, "
     "n2o_ppb double, solar_W_m2 double, co2_emissions_Gt double, land_use_Gt double"
 )
-KEY = ["year", "month", "region"]
 
 
 @dataclass
@@ -68,21 +67,6 @@ def store_panel(store: PanelStore, gas_lines, grid_lines, indicator_rows, solar_
     return _write(store, store.next_version(), gas_state, grid_state, indicator_rows, solar_monthly)
 
 
-def panel_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per key: inserted, updated, deleted or unchanged (null-safe comparison of every value)."""
-    values = [c for c in new.columns if c not in KEY]
-    o = old.select(*KEY, F.struct(*values).alias("_old"))
-    n = new.select(*KEY, F.struct(*values).alias("_new"))
-    j = o.join(n, KEY, "full")
-    change = (
-        F.when(F.col("_old").isNull(), "inserted")
-        .when(F.col("_new").isNull(), "deleted")
-        .when(F.col("_old").eqNullSafe(F.col("_new")), "unchanged")
-        .otherwise("updated")
-    )
-    return j.select(*KEY, change.alias("change"))
-
-
 def refresh_panel(store: PanelStore, added_gas_lines, added_grid_lines, indicator_rows, solar_monthly) -> DataFrame:
     """Merge the newly landed lines into the stored state and write the refreshed panel version."""
     version = store.next_version()

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from driverlens.catalog import TARGET
 from driverlens.plans import diagnostics as diag
 from driverlens.plans import features as feat
-from driverlens.plans import jobs, models
+from driverlens.plans import changes, jobs, models
 from driverlens.plans import panel as pnl
-from driverlens.plans import series
-from driverlens.session import materialize, work_path
-from driverlens.sources import events, gas, grid, indicators, solar
+from driverlens.plans import series, stored
+from driverlens.session import materialize, output_root, work_path
+from driverlens.sources import events, gas, grid, indicators, solar, stage
 from driverlens.streaming import ingest, upsert
 from driverlens.tables import input_files, read_table
 
@@ -430,43 +430,84 @@ def diagnose_drivers(spark, tables_dir):
     """Every diagnostic table of a model run, written as stage tables; reports rows per table."""
     res = jobs.rank_drivers(spark, jobs.RawTables.load(spark, tables_dir))
     tables = jobs.diagnostics(res.features, res.importance, res.predictions)
-    return jobs.write_all(spark, tables, work_path(spark, "diagnostics"))
+    return jobs.write_all(spark, tables, output_root(spark, "diagnostics", tables_dir))
 
 
 def publish_stage_tables(spark, tables_dir):
-    return jobs.publish_stage_tables(spark, jobs.RawTables.load(spark, tables_dir), work_path(spark, "stage"))
+    return jobs.publish_stage_tables(spark, jobs.RawTables.load(spark, tables_dir), output_root(spark, "stage", tables_dir))
 
 
 def run_analysis(spark, tables_dir):
-    return jobs.run_analysis(spark, jobs.RawTables.load(spark, tables_dir), work_path(spark, "analysis"))
+    return jobs.run_analysis(spark, jobs.RawTables.load(spark, tables_dir), output_root(spark, "analysis", tables_dir))
+
+
+# ---------------------------------------------------------------- changes and stored panels
+
+
+def series_revision_report(spark, tables_dir):
+    return changes.series_revisions(gas.parse_gas_lines(_t(spark, tables_dir, "gas_lines"), dedupe=False))
+
+
+def panel_change_report(spark, tables_dir, since="2025-07-01T00:00:00Z"):
+    """What the lines landed at or after ``since`` change in the panel built from the earlier ones."""
+    lines = [_t(spark, tables_dir, name) for name in ("gas_lines", "grid_lines")]
+    yearly = [_t(spark, tables_dir, name) for name in ("indicator_rows", "solar_monthly")]
+    earlier = [t.where(F.col("landed_at") < F.to_timestamp(F.lit(since))) for t in lines]
+    return changes.panel_changes(pnl.collect_panel(*earlier, *yearly), pnl.collect_panel(*lines, *yearly))
+
+
+def eruption_response(spark, tables_dir):
+    return changes.eruption_response(regional_target(spark, tables_dir), _t(spark, tables_dir, "eruption_calendar"))
+
+
+def regional_residual_trends(spark, tables_dir):
+    return diag.regional_residual_trends(_test_long(spark, tables_dir))
+
+
+def driver_group_importance(spark, tables_dir):
+    return models.group_importance(importance_table(spark, tables_dir))
+
+
+def engineer_stored_panels(spark, tables_dir):
+    features = stored.engineer_panels(_t(spark, tables_dir, "stored_panels"), _t(spark, tables_dir, "eruption_calendar"))
+    return stage.replace_table(features, output_root(spark, "stored_panels", tables_dir), "features")
+
+
+def model_stored_panels(spark, tables_dir):
+    root = output_root(spark, "stored_panels", tables_dir)
+    panels, eruptions = _t(spark, tables_dir, "stored_panels"), _t(spark, tables_dir, "eruption_calendar")
+    return stored.model_panels(panels, eruptions, lambda table, name: stage.replace_table(table, root, name))
 
 
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_outputs(spark, name):
-    base = work_path(spark, name)
+# A job given the ``root`` of an earlier run goes on where that one stopped; without one it starts afresh.
+
+
+def _stream_outputs(spark, name, root):
+    base = root or work_path(spark, name)
     return ingest.IngestOutputs(f"{base}/parsed", f"{base}/quarantine", f"{base}/checkpoints")
 
 
-def ingest_gas_lines_stream(spark, tables_dir):
+def ingest_gas_lines_stream(spark, tables_dir, root=None):
     """Stream the landed gas lines through the parser; returns the parsed-row table."""
-    out = _stream_outputs(spark, "ingest_gas")
+    out = _stream_outputs(spark, "ingest_gas", root)
     stream = ingest.line_stream(spark, tables_dir, ingest.GAS_LINES_SCHEMA, glob="gas_lines*.parquet")
     ingest.await_all(ingest.ingest_gas_lines(stream, out))
     return spark.read.parquet(out.parsed).select(*gas.PARSED_COLUMNS)
 
 
-def ingest_grid_lines_stream(spark, tables_dir):
+def ingest_grid_lines_stream(spark, tables_dir, root=None):
     """Stream the landed grid lines through the parser; returns the parsed cell table."""
-    out = _stream_outputs(spark, "ingest_grid")
+    out = _stream_outputs(spark, "ingest_grid", root)
     stream = ingest.line_stream(spark, tables_dir, ingest.GRID_LINES_SCHEMA, glob="grid_lines*.parquet")
     ingest.await_all(ingest.ingest_grid_lines(stream, out))
     return spark.read.parquet(out.parsed).select(*grid.PARSED_COLUMNS)
 
 
-def upsert_current_gas_series(spark, tables_dir):
-    base = work_path(spark, "current_gas")
+def upsert_current_gas_series(spark, tables_dir, root=None):
+    base = root or work_path(spark, "current_gas")
     table = upsert.VersionedTable(spark, f"{base}/table")
     stream = ingest.line_stream(spark, tables_dir, ingest.GAS_LINES_SCHEMA, glob="gas_lines*.parquet")
     upsert.upsert_current_gas_series(stream, table, f"{base}/checkpoint").awaitTermination()
@@ -476,8 +517,8 @@ def upsert_current_gas_series(spark, tables_dir):
     return upsert.current_gas_view(state)
 
 
-def upsert_regional_target(spark, tables_dir):
-    base = work_path(spark, "regional_target")
+def upsert_regional_target(spark, tables_dir, root=None):
+    base = root or work_path(spark, "regional_target")
     table = upsert.VersionedTable(spark, f"{base}/table")
     stream = ingest.line_stream(spark, tables_dir, ingest.GRID_LINES_SCHEMA, glob="grid_lines*.parquet")
     upsert.upsert_regional_target(stream, table, f"{base}/checkpoint").awaitTermination()
