@@ -70,9 +70,14 @@ def regional_driver_correlations(features: DataFrame) -> DataFrame:
     return feature_correlations(features, ["region"]).select("region", "feature", "corr", "n")
 
 
+def _level(score: str) -> Column:
+    """A score without its last digits, in which equal scores differ by the order their rows were summed in."""
+    return F.round(score, 12)
+
+
 def top_correlations(correlations: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` strongest absolute correlations; nulls last, ties by feature name."""
-    w = Window.orderBy(F.col("abs_corr").desc_nulls_last(), F.col("feature"))
+    w = Window.orderBy(_level("abs_corr").desc_nulls_last(), F.col("feature"))
     return (
         correlations.withColumn("rank", F.row_number().over(w).cast("int"))
         .filter(F.col("rank") <= k)
@@ -85,7 +90,7 @@ def top_correlations(correlations: DataFrame, k: int = 15) -> DataFrame:
 
 def driver_scores(correlations: DataFrame) -> DataFrame:
     """Correlation scores as an importance table: score, category and rank."""
-    w = Window.orderBy(F.col("score").desc_nulls_last(), F.col("feature"))
+    w = Window.orderBy(_level("score").desc_nulls_last(), F.col("feature"))
     return (
         correlations.select("feature", F.col("corr").alias("score"))
         .withColumn("category", _catalogue(correlations))
@@ -95,7 +100,7 @@ def driver_scores(correlations: DataFrame) -> DataFrame:
 
 def top_features(scores: DataFrame, k: int = 3, score_col: str = "score") -> DataFrame:
     """The ``k`` highest signed scores; null scores never chosen."""
-    w = Window.orderBy(F.col(score_col).desc(), F.col("feature"))
+    w = Window.orderBy(_level(score_col).desc(), F.col("feature"))
     return (
         scores.filter(F.col(score_col).isNotNull())
         .withColumn("rank", F.row_number().over(w).cast("int"))
@@ -110,7 +115,7 @@ def top_drivers(scores: DataFrame, k: int = 3, exclude: Sequence[str] = NON_PHYS
     ranked = scores.filter(F.col(score_col).isNotNull())
     if not backfill:
         ranked = ranked.filter(~excluded)
-    w = Window.orderBy(excluded.asc(), F.col(score_col).desc(), F.col("feature"))
+    w = Window.orderBy(excluded.asc(), _level(score_col).desc(), F.col("feature"))
     return (
         ranked.withColumn("rank", F.row_number().over(w).cast("int"))
         .filter(F.col("rank") <= k)
@@ -120,7 +125,7 @@ def top_drivers(scores: DataFrame, k: int = 3, exclude: Sequence[str] = NON_PHYS
 
 def top_by_magnitude(scores: DataFrame, coefficients: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` largest |score| features, ranked ascending under each scoring method."""
-    pick = Window.orderBy(F.abs("score").desc_nulls_last(), F.col("feature"))
+    pick = Window.orderBy(F.abs(_level("score")).desc_nulls_last(), F.col("feature"))
     kept = scores.withColumn("_pick", F.row_number().over(pick)).filter(F.col("_pick") <= k)
     joined = kept.join(coefficients.select("feature", "linear_std_coef"), "feature", "left")
     long = joined.select(

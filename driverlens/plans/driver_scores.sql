@@ -6,5 +6,5 @@ SELECT feature, corr AS score,
             WHEN feature IN ('solar_W_m2', 'solar_W_m2_ma12') THEN 'Solar'
             WHEN feature IN ('month_sin', 'month_cos') THEN 'Seasonal'
             WHEN feature = 'months_since_1960' THEN 'Temporal' END AS category,
-       CAST(row_number() OVER (ORDER BY corr DESC NULLS LAST, feature) AS INTEGER) AS rank
+       CAST(row_number() OVER (ORDER BY round(corr, 12) DESC NULLS LAST, feature) AS INTEGER) AS rank
 FROM target_correlations
