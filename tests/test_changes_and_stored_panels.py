@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from driverlens.catalog import FEATURES, TARGET
-from driverlens.plans import changes, models, stored
+from driverlens.plans import changes, diagnostics, models, stored
 from driverlens.sources import stage
 
 EVENTS = "event_id bigint, name string, start_month date, months int, magnitude int"
@@ -95,3 +95,21 @@ def test_stored_panels_are_modelled_apart_and_keep_their_event_columns(spark, tm
     assert (one.n_train, one.n_test, one.top_driver) == (train.sum(), (~train).sum(), FEATURES[np.abs(b).argmax()])
     assert one.r2 == pytest.approx(r2, rel=1e-6) and one.label == f"R² = {one.r2:.2f}"
     assert stage.latest_version(spark, str(tmp_path), "panel_predictions")
+
+
+def test_group_importance_adds_up_each_method(spark):
+    rows = [("a", "GHG", 1.0, 0.5, None, -1.0), ("b", "GHG", 2.0, 0.0, None, 0.5), ("c", "Solar", 1.0, 0.5, None, 0.25)]
+    table = spark.createDataFrame(rows, "feature string, category string, linear_std_coef double, random_forest double, gradient_boosting double, permutation double")
+    found = {(r.method, r.category): tuple(r[2:]) for r in models.group_importance(table).collect()}
+    assert found == {
+        ("linear_std_coef", "GHG"): ("human", 2, 3.0, 0.75), ("linear_std_coef", "Solar"): ("natural", 1, 1.0, 0.25),
+        ("random_forest", "GHG"): ("human", 2, 0.5, 0.5), ("random_forest", "Solar"): ("natural", 1, 0.5, 0.5),
+        ("permutation", "GHG"): ("human", 2, -0.5, None), ("permutation", "Solar"): ("natural", 1, 0.25, None),
+    }
+
+
+def test_residual_trends_step_over_missing_dates_within_a_region(spark):
+    rows = [(region, "m", dt.date(2000 + i, 1, 1), float(i) * scale) for region, scale in (("r", 1), ("s", 10)) for i in range(8)]
+    long = spark.createDataFrame(rows, "region string, model string, date date, residual double")
+    found = {(r.region, r.date.year): r.residual_trend for r in diagnostics.regional_residual_trends(long).collect()}
+    assert len(found) == 16 and (found["r", 2001], found["r", 2007], found["s", 2007]) == (0.5, 4.5, 45.0)
