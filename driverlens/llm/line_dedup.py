@@ -1,7 +1,8 @@
 """Fuzzy line de-duplication by MinHash, in DataFrame functions only.
 
-A line's shingles are the eight characters from the start of each word (from each
-character in scripts without spaces).  Equal lines are one; each distinct line gets
+A line's shingles are up to eight characters from the start of each word, from every
+character after a word's eighth, and from each character in the common scripts without
+spaces, so every character lies in one.  Equal lines are one; each distinct line gets
 a MinHash signature, whose bands put similar lines into common buckets.  Every line
 of a bucket is compared with the bucket's hub by exact Jaccard similarity, so work
 grows with the lines, not with their pairs; each band picks its own hubs.
@@ -19,7 +20,7 @@ from driverlens.session import materialize
 
 MIN_SIMILARITY = 0.8
 BANDS, ROWS = 7, 3
-_SHINGLE = r"(?=((?:(?<!\S)\S|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]).{0,7}))"
+_SHINGLE = r"(?=((?:(?<!\S)\S|(?<=\S{8})\S|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]).{0,7}))"
 
 
 def shingle_list(line: Column) -> Column:

@@ -58,6 +58,13 @@ def test_similar_lines_against_all_pairs(spark, data_root):
     assert wanted and np.mean(joined) >= 0.95
 
 
+def test_lines_that_differ_late_in_a_word_stay(spark):
+    # Made up for the test.
+    lines = ["https://a.example/one", "https://b.example.org/two", "2024-01-05T10:11:12", "2024-01-29T23:48:57", "Andththwhes.", "Andththwhwh.", "ភាសាខ្មែរជាភាសាផ្លូវការ", "ភាសាខ្មែរមានអក្សរច្រើន"]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == dict(enumerate(lines))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7), (None, 3)], "a bigint, b bigint")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
