@@ -1,13 +1,14 @@
-"""Fuzzy line de-duplication by MinHash, in DataFrame functions only.
+"""Fuzzy line de-duplication by exact Jaccard similarity, in DataFrame functions only.
 
 A line's shingles are up to eight characters from the start of each word, from every
 character after a word's eighth, and from each character in the common scripts without
-spaces, so every character lies in one.  Equal lines are one; each distinct line gets
-a MinHash signature, whose bands put similar lines into common buckets.  Every line
-of a bucket is compared with the bucket's hub by exact Jaccard similarity, so work
-grows with the lines, not with their pairs; each band picks its own hubs.
-Distributed union-find then joins what was verified, and the earliest line of each
-component stays.
+spaces, so every character lies in one.  Equal lines are one.  Two distinct lines can
+only be similar if they share one of their rarest shingles; lines that do are compared,
+except where their sizes, the shingle's places or a parity sketch already rule it out.
+None of these filters loses a similar pair.  Large groups of near copies are joined first,
+through a few hubs found by MinHash, and lines that are already joined aren't compared
+again, so that work doesn't grow with the pairs of a group.  Distributed union-find joins
+what was verified, and the earliest line of each component stays.
 """
 
 from __future__ import annotations
@@ -16,11 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driverlens.llm.components import connected_components
-from driverlens.session import materialize
+from driverlens.session import discard, materialize
 
 MIN_SIMILARITY = 0.8
-BANDS, ROWS = 7, 3
 _SHINGLE = r"(?=((?:(?<!\S)\S|(?<=\S{8})\S|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]).{0,7}))"
+#: One line in so many tells which shingles are frequent, and so many of those are told apart.
+_SAMPLED, _FREQUENT = 32, 50_000
+#: Different orders of the hashes; each gives two buckets for the search of hubs.
+_ORDERS = (0, 0x5DEECE66D1CE4E5B, 0x2545F4914F6CDD1D)
 
 
 def shingle_list(line: Column) -> Column:
@@ -33,27 +37,90 @@ def text_lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("line_key", F.xxhash64("line"))
 
 
-def similar_lines(lines: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Verified links ``a``, ``b`` between distinct lines (``line_key``, ``line``) of ``min_similarity`` or more."""
-    hashed = lines.select("line_key", F.explode(shingle_list(F.col("line"))).alias("shingle")).withColumn("h", F.xxhash64("shingle"))
-    orders = [F.min(F.col("h").bitwiseXOR(F.xxhash64(F.lit(i)))).alias(f"m{i}") for i in range(BANDS * ROWS)]
-    signatures = hashed.groupBy("line_key").agg(*orders)
-    bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
-    buckets = materialize(signatures.select("line_key", F.explode(bands).alias("bucket")))
-    mixed = F.col("line_key").bitwiseXOR(F.col("bucket"))
-    hubs = buckets.groupBy("bucket").agg(F.min(mixed).alias("low"), F.max(mixed).alias("high")).where("low < high")
-    hub = F.col("low").bitwiseXOR(F.col("bucket"))
-    pairs = buckets.join(hubs, "bucket").select(hub.alias("a"), F.col("line_key").alias("b")).where("a <> b")
-    pairs = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+def _shingle_hashes(line: Column) -> Column:
+    return F.array_distinct(F.transform(shingle_list(line), lambda s: F.xxhash64(s)))
+
+
+def _close(x: Column, y: Column, min_similarity: float) -> Column:
+    """Whether parity sketches let two lines be similar: they differ in at most as many bits as the sets in shingles."""
+    differ = F.bit_count(x["parity"].bitwiseXOR(y["parity"]))
+    return differ <= (x["size"] + y["size"]) * ((1 - min_similarity) / (1 + min_similarity)) + 1e-9
+
+
+def hub_pairs(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of a line and the hub of a bucket that its smallest or largest hash puts it into."""
+    # The generator keeps the hashes from being computed anew for each expression on them.
+    hashes = lines.select("line_key", F.explode(F.array(_shingle_hashes(F.col("line")))).alias("h")).where("size(h) > 0")
+    parity = F.expr("aggregate(h, 0L, (p, x) -> p ^ shiftleft(1L, cast(x & 63 as int)))")
+    orders = [F.transform("h", lambda h, o=o: h.bitwiseXOR(F.lit(o))) if o else F.col("h") for o in _ORDERS]
+    bands = F.array(*(F.xxhash64(F.lit(i), end(o)) for i, o in enumerate(orders) for end in (F.array_min, F.array_max)))
+    line = F.struct("line_key", F.size("h").alias("size"), parity.alias("parity")).alias("line")
+    buckets = materialize(hashes.select(line, F.explode(bands).alias("bucket")).distinct())
+    mixed = F.struct(F.col("line.line_key").bitwiseXOR(F.col("bucket")), "line")
+    hubs = buckets.groupBy("bucket").agg(F.min(mixed)["line"].alias("hub"), F.max(mixed)["line"].alias("last")).where("hub <> last")
+    pairs = buckets.join(hubs, "bucket").where("hub <> line").where(_close(F.col("hub"), F.col("line"), min_similarity))
+    pairs = materialize(pairs.select(F.least("hub.line_key", "line.line_key").alias("a"), F.greatest("hub.line_key", "line.line_key").alias("b")).distinct())
+    discard(buckets)
+    return pairs
+
 
+def rare_shingles(lines: DataFrame, joined: DataFrame, min_similarity: float) -> DataFrame:
+    """The rarest shingles of each distinct line: ``shingle``, ``line_key``, ``size`` of its set, ``most``, ``parity`` and ``component``.
+
+    ``most`` is the size up to which another line can still be similar if this is
+    the first shingle, from the rarest on, that both have.  ``parity`` has 64 bits,
+    and each shingle of the line flips one.
+    """
+    hashes = lines.dropDuplicates(["line_key"]).select("line_key", F.explode(_shingle_hashes(F.col("line"))).alias("h"))
+    sample = lines.where(F.pmod("line_key", F.lit(_SAMPLED)) == 0).dropDuplicates(["line_key"])
+    counts = sample.select(F.explode(_shingle_hashes(F.col("line"))).alias("h")).groupBy("h").count().where("count > 2")
+    frequent = counts.orderBy(F.desc("count"), "h").limit(_FREQUENT).select("h", F.log2("count").cast("int").alias("often"))
+    # The frequency goes into the upper bits, so that sorting puts rare shingles first.
+    ranked = F.shiftleft(F.coalesce("often", F.lit(0)).cast("bigint"), 57).bitwiseOR(F.shiftrightunsigned("h", 7))
+    parity = F.bit_xor(F.expr("shiftleft(1L, cast(h & 63 as int))"))
+    sets = hashes.join(F.broadcast(frequent), "h", "left").groupBy("line_key").agg(F.sort_array(F.collect_list(ranked)).alias("shingles"), parity.alias("parity"))
+    sets = sets.join(joined.withColumnRenamed("node", "line_key"), "line_key", "left")
+    size = F.size("shingles")
+    prefix = F.slice("shingles", 1, size - F.ceil(size * min_similarity - 1e-9).cast("int") + 1)
+    entries = sets.select("line_key", "parity", "component", size.alias("size"), F.posexplode(prefix).alias("at", "shingle"))
+    most = F.floor((F.col("size") - F.col("at")) * ((1 + min_similarity) / min_similarity) + 1e-9) - F.col("size")
+    return entries.select("shingle", "line_key", "size", most.cast("int").alias("most"), "parity", "component")
+
+
+def candidate_pairs(lines: DataFrame, joined: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of distinct lines, among them all of ``min_similarity`` or more that aren't in one component of ``joined``."""
+    entries = materialize(rare_shingles(lines, joined, min_similarity))
+    x, y = entries.alias("x"), entries.alias("y")
+    # Each condition names both sides, so that both read the same shuffled rows.
+    fits = F.expr("x.shingle = y.shingle and x.most >= greatest(x.size, y.size) and x.size <= least(y.size, y.most)")
+    once = F.expr("x.size < y.size or x.line_key < y.line_key")
+    apart = F.expr("coalesce(x.component <> y.component, true)")
+    close = _close(F.struct("x.parity", "x.size"), F.struct("y.parity", "y.size"), min_similarity)
+    pairs = x.join(y, fits & once & apart & close).select(F.col("x.line_key").alias("a"), F.col("y.line_key").alias("b")).distinct()
+    pairs = materialize(pairs)
+    discard(entries)
+    return pairs
+
+
+def verified(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``pairs`` whose lines have a Jaccard similarity of ``min_similarity`` or more; discards the table of ``pairs``."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
-    shingles = F.array_distinct(F.transform(shingle_list(F.col("line")), lambda s: F.xxhash64(s)))
-    sets = materialize(lines.join(wanted, "line_key").dropDuplicates(["line_key"]).select("line_key", shingles.alias("shingles")))
+    sets = materialize(lines.join(wanted, "line_key").dropDuplicates(["line_key"]).select("line_key", _shingle_hashes(F.col("line")).alias("shingles")))
     left = sets.select(F.col("line_key").alias("a"), F.col("shingles").alias("s"))
     right = sets.select(F.col("line_key").alias("b"), F.col("shingles").alias("t"))
     common = F.size(F.array_intersect("s", "t"))
     jaccard = common / (F.size("s") + F.size("t") - common)
-    return pairs.join(left, "a").join(right, "b").where(jaccard >= min_similarity).select("a", "b")
+    links = materialize(pairs.join(left, "a").join(right, "b").where(jaccard >= min_similarity).select("a", "b"))
+    discard(sets)
+    discard(pairs)
+    return links
+
+
+def similar_lines(lines: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Verified links ``a``, ``b`` between distinct lines (``line_key``, ``line``) that join all pairs of ``min_similarity`` or more."""
+    links = verified(hub_pairs(lines, min_similarity), lines, min_similarity)
+    joined = materialize(connected_components(links))
+    return links.union(verified(candidate_pairs(lines, joined, min_similarity), lines, min_similarity))
 
 
 def drop_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:

@@ -65,6 +65,18 @@ def test_lines_that_differ_late_in_a_word_stay(spark):
     assert {r["doc_id"]: r["text"] for r in found} == dict(enumerate(lines))
 
 
+def test_twins_among_many_lines_of_one_template(spark):
+    rng = np.random.default_rng(5)
+    word = lambda: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 9))
+    template, lines = [word() for _ in range(17)], []
+    for _ in range(1000):
+        own = [word() for _ in range(6)]
+        lines += [" ".join([*own, *template]), " ".join([*own, *template[:-1], word()])]
+    texts = spark.createDataFrame(list(enumerate(lines)), "line_key bigint, line string")
+    group = {r["node"]: r["component"] for r in connected_components(line_dedup.similar_lines(texts)).collect()}
+    assert [group.get(i) for i in range(2000)] == [i - i % 2 for i in range(2000)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7), (None, 3)], "a bigint, b bigint")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
