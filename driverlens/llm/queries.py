@@ -9,11 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driverlens.llm import decontaminate, language, licenses, line_dedup, neighbours, simhash, substring_dedup, suffix_dedup
+from driverlens.llm import (
+    decontaminate,
+    fill_in_middle,
+    language,
+    licenses,
+    line_dedup,
+    neighbours,
+    secret_scan,
+    simhash,
+    source_divergence,
+    substring_dedup,
+    suffix_dedup,
+)
 from driverlens.llm.bpe import BytePairCodec
 from driverlens.tables import read_table
 
 BASE_LICENSES = ("cc-by", "gpl", "reserved")
+BASIC_SECRETS = ("assign", "access", "hex")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,3 +112,32 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
     return found.select(F.col("query_id").cast("bigint"), "rank", F.col("vec_id").cast("bigint"), "score")
+
+
+def rearranged_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill-in-the-middle forms of each document, with digests of the output and of the text restored from it."""
+    found = fill_in_middle.fill_in_middle(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    restored = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return found.select(
+        "doc_id",
+        F.col("n_lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        "output_sha256",
+        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def diverging_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the sources of each language differ from each other, and the terms that each one uses most above average."""
+    return source_divergence.divergence(read_table(spark, tables_dir, "documents").select("text", "lang", "source"))
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in each document: counts and a digest of the three basic kinds, and where all secrets stand."""
+    found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+    basic = F.filter("secrets", lambda s: s["kind"].isin(*BASIC_SECRETS))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, BASIC_SECRETS), F.sha2(places(basic), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))

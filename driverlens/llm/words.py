@@ -10,6 +10,7 @@ _UPPER = bytes(range(0x41, 0x5B))
 _LOWER_AZ = bytes.maketrans(_UPPER, _UPPER.lower())
 _KEPT = set(b"0123456789abcdefghijklmnopqrstuvwxyz") | set(range(0x80, 0x100))
 _LETTERS_AND_DIGITS = bytes(b if b in _KEPT else 0x20 for b in _LOWER_AZ)
+_LETTERS = bytes(0x20 if b in b"0123456789" else b for b in _LETTERS_AND_DIGITS)
 
 
 def plain_words(text: bytes) -> list[bytes]:
@@ -20,3 +21,8 @@ def plain_words(text: bytes) -> list[bytes]:
 def spaced_words(text: bytes, lower: bool = False) -> list[bytes]:
     """Runs of characters other than ASCII white space, with A-Z lower-cased if asked."""
     return (text.translate(_LOWER_AZ) if lower else text).split()
+
+
+def letter_words(text: bytes) -> list[bytes]:
+    """Runs of ASCII letters and characters beyond ASCII, with A-Z lower-cased."""
+    return text.translate(_LETTERS).split()
