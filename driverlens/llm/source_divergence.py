@@ -27,8 +27,8 @@ _BLOCK_TERMS = 1_024
 _HELD_TERMS = 200_000  # terms that a task counts before it hands them on
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """How often (``n``) and in how many rows (``docs``) each ``lang`` and ``source`` has each ``term``.
+def word_counts(docs: DataFrame, min_documents: int) -> DataFrame:
+    """How often (``n``) each ``lang`` and ``source`` has each ``term`` that is in enough rows of the language, and the language (``lang_n``).
 
     Every group also has a row for the empty term, with ``n`` 0.
     """
@@ -57,7 +57,11 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     filled = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     counted = filled.mapInArrow(rows, "lang string, source string, term string, n bigint, docs bigint")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # Dealt by language and term, rows needn't move again for the sums over the language.
+    counts = counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    in_lang = Window.partitionBy("lang", "term")
+    counts = counts.withColumns({"lang_n": F.sum("n").over(in_lang), "docs": F.sum("docs").over(in_lang)})
+    return counts.where((F.col("docs") >= min_documents) | (F.col("term") == "")).drop("docs")
 
 
 def smoothed_share(n: Column, total: Column, terms: Column) -> Column:
@@ -66,10 +70,11 @@ def smoothed_share(n: Column, total: Column, terms: Column) -> Column:
     return F.call_function("div", above, (total + 2 * terms).cast("decimal(20,0)")) + 1
 
 
-def numbered_terms(counts: DataFrame, min_documents: int) -> DataFrame:
-    """``lang`` and ``term`` for terms in enough documents, with ``lang_n``, ``lang_total``, ``terms``, and a ``block`` and ``bit``."""
-    kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_documents).drop("docs")
-    sizes = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+def numbered_terms(counts: DataFrame) -> DataFrame:
+    """``lang`` and ``term`` of ``counts`` with ``lang_n``, ``lang_total``, ``terms``, and a ``block`` and ``bit``."""
+    kept = counts.where("term <> ''").groupBy("lang", "term").agg(F.first("lang_n").alias("lang_n"))
+    # As a written table its size is known, so that Spark broadcasts it only if it is small.
+    sizes = materialize(kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total")))
     blocks = F.ceil(F.col("terms") / _BLOCK_TERMS)
     dealt = kept.join(sizes, "lang").withColumn("block", F.pmod(F.xxhash64("term"), blocks))
     bit = F.row_number().over(Window.partitionBy("lang", "block").orderBy("term")) - 1
@@ -82,26 +87,27 @@ def _block_differences(rows: pa.Table) -> pa.Table:
     ``rows`` has the ``bit`` of each term that a ``source`` has, with its ``share``,
     which is equal for equal counts, and one row without a bit for the terms it lacks.
     """
-    bits = rows["bit"].to_numpy()
-    sources, source = np.unique(rows["source"].to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
-    pairs = np.stack([source, rows["share"].to_numpy()])
-    levels, level = np.unique(pairs, axis=1, return_inverse=True)
+    bits, block_terms = rows["bit"].to_numpy(), rows["block_terms"][0].as_py()
+    named = rows["source"].combine_chunks().dictionary_encode()
+    sources = named.dictionary
+    levels, level = np.unique(named.indices.to_numpy().astype(np.int64) << 32 | rows["share"].to_numpy(), return_inverse=True)
+    source, shares = levels >> 32, levels & 0xFFFFFFFF
     has = bits >= 0
-    marks = np.zeros((levels.shape[1], -(-rows["block_terms"][0].as_py() // 64) * 64), bool)
-    marks[level.ravel()[has], bits[has]] = True
-    first = np.searchsorted(levels[0], np.arange(len(sources)))  # where the levels of each source start
-    lacking = level.ravel()[~has]
-    marks[lacking] |= ~np.logical_or.reduceat(marks, first, axis=0)[levels[0, lacking]]
-    marks[:, rows["block_terms"][0].as_py() :] = False
+    marks = np.zeros((len(levels), -(-block_terms // 64) * 64), bool)
+    marks[level[has], bits[has]] = True
+    first = np.searchsorted(source, np.arange(len(sources)))  # where the levels of each source start
+    lacking = level[~has]
+    marks[lacking] |= ~np.logical_or.reduceat(marks, first, axis=0)[source[lacking]]
+    marks[:, block_terms:] = False
     bitmaps = np.packbits(marks, axis=1).view(np.uint64)
 
     total = np.zeros((len(sources), len(sources)), np.int64)
-    for own, share, bitmap in zip(*levels, bitmaps, strict=True):
+    for own, share, bitmap in zip(source, shares, bitmaps, strict=True):
         joint = np.bitwise_count(bitmaps & bitmap).sum(axis=1, dtype=np.int64)
-        total[own] += np.add.reduceat(joint * ((levels[1] - share) ** 2 // (levels[1] + share)), first)
+        total[own] += np.add.reduceat(joint * ((shares - share) ** 2 // (shares + share)), first)
     a, b = np.nonzero(~np.eye(len(sources), dtype=bool))
     lang = pa.array([rows["lang"][0].as_py()] * len(a), pa.string())
-    return pa.table({"lang": lang, "source": pa.array(sources[a], pa.string()), "item": pa.array(sources[b], pa.string()), "value": total[a, b]})
+    return pa.table({"lang": lang, "source": sources.take(pa.array(a)), "item": sources.take(pa.array(b)), "value": total[a, b]})
 
 
 def divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: int = TOP_TERMS) -> DataFrame:
@@ -116,9 +122,9 @@ def divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: i
     language without such terms has differences of 0 and no terms, one with a single
     source no pairs, and an empty table gives no rows.  Other columns aren't read.
     """
-    counts = materialize(word_counts(docs))
-    terms = materialize(numbered_terms(counts, min_documents))
-    used = counts.drop("docs").join(terms, ["lang", "term"])
+    counts = materialize(word_counts(docs, min_documents))
+    terms = materialize(numbered_terms(counts))
+    used = counts.drop("lang_n").join(terms, ["lang", "term"])
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = materialize(counts.where("term = ''").select("lang", "source").join(totals, ["lang", "source"], "left").fillna(0, ["total"]))
     used = materialize(used.join(groups, ["lang", "source"]).withColumn("share", smoothed_share(F.col("n"), F.col("total"), F.col("terms"))))
