@@ -5,20 +5,20 @@ built from central moments over complete pairs and return null when fewer
 than ``min_pairs`` pairs exist or either side is constant.
 
 Exact quantiles use the R type-7 rule (linear interpolation, ``h = (n-1)p``).
-They are computed in two aggregations that both combine map-side: an
-approximate sketch brackets each order statistic within a small rank window,
-then only the values strictly inside that window are gathered and the exact
-statistic is read off.  Memory per group is a small fraction of the group, so
-a group holding a third of all rows is still safe.
+Counting passes narrow the range of each order statistic until one value is left,
+so no task holds the values of a group, even of one with a third of all rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driverlens.session import materialize
+
 
 def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
@@ -61,31 +61,36 @@ def guarded_intercept(y: Column | str, x: Column | str, min_pairs: int = 2) -> C
     return F.avg(py) - guarded_slope(y, x, min_pairs) * F.avg(px)
 
 
-# Sketch accuracy for the bracketing pass.  A sketch answer at probability q
-# has a 0-based rank within q*n +/- (n/accuracy + RANK_SLACK).
 SKETCH_ACCURACY = 10000
-RANK_SLACK = 2
-# Candidate bracket half-widths, tightest first; each group uses the tightest
-# one whose rank guarantee covers the needed order statistics, else min/max.
-BRACKET_OFFSETS = (3.0 / SKETCH_ACCURACY, 1e-3, 1e-2, 0.1, 0.3)
-
-
-def _bracket(n: Column, p: float, side: str, approx_at) -> Column:
-    """Value known to be <= x[floor(h)] (side 'lo') or >= x[floor(h) + 1] (side 'hi')."""
-    eps = 1.0 / SKETCH_ACCURACY
-    j = F.floor((n - 1) * F.lit(p))
-    expr = None
-    for d in BRACKET_OFFSETS:
-        q = p - d if side == "lo" else p + d
-        if q <= 0.0 or q >= 1.0:
-            continue
-        if side == "lo":
-            safe = n * F.lit(q + eps) + RANK_SLACK <= j
-        else:
-            safe = n * F.lit(q - eps) - RANK_SLACK >= j + 1
-        expr = F.when(safe, approx_at(q)) if expr is None else expr.when(safe, approx_at(q))
-    edge = F.col("_min") if side == "lo" else F.col("_max")
-    return edge if expr is None else expr.otherwise(edge)
+#: Into how many buckets a counting pass splits a range of values.
+BUCKETS = 1024
+
+
+def _bucket(v: Column, lo: Column, hi: Column) -> Column:
+    """Where a value lies in its range; both ends have buckets of their own, so that every pass narrows the range."""
+    within = F.floor((v - lo) / (hi - lo) * BUCKETS)
+    return F.when(v == lo, -1).when(v == hi, BUCKETS).otherwise(F.least(F.greatest(within, F.lit(0)), F.lit(BUCKETS - 1)))
+
+
+def _ranked_values(values: DataFrame, keys: Sequence[str], sought: DataFrame) -> DataFrame:
+    """``x`` for every ``rank`` (from 0) in ``sought``, which also has the ``lo`` and ``hi`` of each group.
+
+    A pass counts the values of each range by bucket, and the bucket that holds a rank
+    becomes its next range, until a range has a single value.  Only counts are
+    shuffled, however many values a group has.
+    """
+    found, sought = [], materialize(sought.withColumn("below", F.lit(0).cast("bigint")))
+    while not sought.isEmpty():
+        found.append(sought.where("lo = hi").select(*keys, "rank", F.col("lo").alias("x")))
+        ranges = sought.where("lo < hi").select(*keys, "lo", "hi", "below").distinct()
+        inside = values.join(ranges, list(keys)).where("x between lo and hi")
+        bucket = inside.groupBy(*keys, "lo", "hi", "below", _bucket(F.col("x"), F.col("lo"), F.col("hi")).alias("bucket"))
+        counts = bucket.agg(F.count("*").alias("n"), F.min("x").alias("least"), F.max("x").alias("most"))
+        earlier = Window.partitionBy(*keys, "lo", "hi").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+        counts = counts.withColumn("below", F.col("below") + F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+        narrowed = sought.where("lo < hi").drop("below").join(counts, [*keys, "lo", "hi"]).where("rank >= below and rank < below + n")
+        sought = materialize(narrowed.select(*keys, "rank", F.col("least").alias("lo"), F.col("most").alias("hi"), "below"))
+    return reduce(DataFrame.union, found) if found else values.select(*keys, F.lit(0).cast("bigint").alias("rank"), "x").limit(0)
 
 
 def exact_quantiles(
@@ -93,79 +98,23 @@ def exact_quantiles(
 ) -> DataFrame:
     """Type-7 quantiles of ``value`` per group, as an array column ``out`` (with ``n``).
 
-    Nulls (and NaN) are ignored; groups without values are absent.
+    Nulls (and NaN) are ignored; groups without values, or with a null key, are absent.
     """
     if not groups:
         whole = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, out)
         return whole.drop("_all")
-    probs = [float(p) for p in probs]
-    v = F.col(value)
-    keep = v.isNotNull()
-    if dict(df.dtypes)[value] in ("double", "float"):
-        keep = keep & ~F.isnan(v)
-    data = df.filter(keep).select(*groups, value)
-
-    sketch_probs = sorted(
-        {round(q, 12) for p in probs for d in BRACKET_OFFSETS for q in (p - d, p + d) if 0.0 < q < 1.0}
-    )
-    index = {q: i for i, q in enumerate(sketch_probs)}
-    aggs = [F.count(v).alias("n"), F.min(v).alias("_min"), F.max(v).alias("_max")]
-    if sketch_probs:
-        aggs.append(F.percentile_approx(v, sketch_probs, SKETCH_ACCURACY).alias("_sketch"))
-    stats = data.groupBy(*groups).agg(*aggs)
-
-    def approx_at(q: float) -> Column:
-        return F.col("_sketch")[index[round(q, 12)]]
-
-    n = F.col("n")
-    bounds = stats.select(
-        *groups,
-        "n",
-        *[_bracket(n, p, "lo", approx_at).alias(f"_lo{i}") for i, p in enumerate(probs)],
-        *[_bracket(n, p, "hi", approx_at).alias(f"_hi{i}") for i, p in enumerate(probs)],
-    )
-
-    joined = data.join(bounds, list(groups), "inner")
-    inside = [(v > F.col(f"_lo{i}")) & (v < F.col(f"_hi{i}")) for i in range(len(probs))]
-    any_inside = inside[0]
-    for cond in inside[1:]:
-        any_inside = any_inside | cond
-    aggs = [F.first("n").alias("n")]
-    for i in range(len(probs)):
-        lo_i, hi_i = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        aggs += [
-            F.first(lo_i).alias(f"_lo{i}"),
-            F.first(hi_i).alias(f"_hi{i}"),
-            F.count(F.when(v < lo_i, 1)).alias(f"_below{i}"),
-            F.count(F.when(v == lo_i, 1)).alias(f"_eqlo{i}"),
-            F.count(F.when((v == hi_i) & (hi_i > lo_i), 1)).alias(f"_eqhi{i}"),
-        ]
-    # One sorted array holds the values strictly inside any bracket; each
-    # bracket's values are a contiguous run of it.
-    aggs.append(F.array_sort(F.collect_list(F.when(any_inside, v))).alias("_inside"))
-    window = joined.groupBy(*groups).agg(*aggs)
-
-    def at_rank(i: int, r: Column) -> Column:
-        below, eqlo = F.col(f"_below{i}"), F.col(f"_eqlo{i}")
-        lo_i, hi_i = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        mid = F.filter("_inside", lambda u: (u > lo_i) & (u < hi_i))
-        k = r - below - eqlo  # 0-based index into the values strictly inside the bracket
-        return (
-            F.when(r < below, F.lit(None).cast("double"))
-            .when(r < below + eqlo, lo_i)
-            .when(k < F.size(mid), F.get(mid, k.cast("int")))
-            .when(k < F.size(mid) + F.col(f"_eqhi{i}"), hi_i)
-        )
-
-    values = []
-    for i, p in enumerate(probs):
-        h = (n - 1) * F.lit(p)
-        j = F.floor(h)
-        frac = h - j
-        x_lo = at_rank(i, j)
-        x_hi = at_rank(i, F.least(j + 1, n - 1))
-        values.append(F.when(frac == 0, x_lo).otherwise(x_lo + frac * (x_hi - x_lo)).cast("double"))
-    return window.select(*groups, "n", F.array(*values).alias(out))
+    keys = [f"_g{i}" for i in range(len(groups))]
+    values = df.select(*(F.col(g).alias(k) for g, k in zip(groups, keys, strict=True)), F.col(value).cast("double").alias("x"))
+    values = materialize(values.where("x is not null and not isnan(x)"))
+    sizes = materialize(values.groupBy(*keys).agg(F.count("*").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")))
+    h = [(F.col("n") - 1) * F.lit(float(p)) for p in probs]
+    ranks = F.array_distinct(F.flatten(F.array(*(F.array(F.floor(x), F.ceil(x)) for x in h))))
+    found = _ranked_values(values, keys, sizes.select(*keys, "lo", "hi", F.explode(ranks).alias("rank")))
+    found = found.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("rank", "x"))).alias("at"))
+    lower, upper = ([F.col("at")[f(x)] for x in h] for f in (F.floor, F.ceil))
+    quantiles = [a + (x - F.floor(x)) * (b - a) for x, a, b in zip(h, lower, upper, strict=True)]
+    named = [F.col(k).alias(g) for g, k in zip(groups, keys, strict=True)]
+    return sizes.join(found, keys).select(*named, "n", F.array(*quantiles).alias(out))
 
 
 def approx_quantiles(

@@ -23,6 +23,7 @@ from driverlens.operators.stats import (
 )
 from driverlens.operators.latest import keep_first
 from driverlens.operators.windows import rolling_mean_expr
+from driverlens.session import materialize
 
 GLOBAL = "Global"
 LAGS = list(range(-12, 13))
@@ -299,9 +300,10 @@ def global_series(features: DataFrame, region: str = GLOBAL) -> DataFrame:
 
 def residual_distribution(test_long: DataFrame) -> DataFrame:
     """Box-plot figures per model: quartiles, whiskers within 1.5 IQR and outlier count."""
-    q = exact_quantiles(test_long, ["model"], "residual", [0.25, 0.5, 0.75], out="_q").select(
+    # As a written table its size is known, so that the rows of a model needn't meet in one task.
+    q = materialize(exact_quantiles(test_long, ["model"], "residual", [0.25, 0.5, 0.75], out="_q").select(
         "model", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    ).withColumn("iqr", F.col("q3") - F.col("q1")))
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     r = F.col("residual")

@@ -17,9 +17,8 @@ from driverlens.plans import diagnostics as diag
 from driverlens.plans import features as feat
 from driverlens.plans import linear, models
 from driverlens.plans import panel as pnl
-from driverlens.plans import series
 from driverlens.session import materialize
-from driverlens.sources import indicators, solar, stage
+from driverlens.sources.stage import TableStore
 from driverlens.tables import read_table
 
 
@@ -37,11 +36,8 @@ class RawTables:
 
 
 def build_panel(raw: RawTables) -> DataFrame:
-    """The merged panel, checkpointed (it feeds the fills twice)."""
-    target = materialize(series.regional_target(raw.grid_lines))
-    gases = materialize(series.gmean_drivers(raw.gas_lines))
-    merged = pnl.merge_panel(target, gases, solar.solar_by_month(raw.solar_monthly), indicators.world_indicators(raw.indicator_rows))
-    return materialize(merged)
+    """The merged panel, written once (it feeds the fills twice)."""
+    return materialize(pnl.collect_panel(raw.gas_lines, raw.grid_lines, raw.indicator_rows, raw.solar_monthly))
 
 
 def build_features(raw: RawTables, panel: DataFrame | None = None) -> DataFrame:
@@ -50,21 +46,6 @@ def build_features(raw: RawTables, panel: DataFrame | None = None) -> DataFrame:
     return materialize(feat.engineer_features(prepared))
 
 
-def fit_all(features: DataFrame, split: str = "hash", boosting_rounds: int = models.BOOSTING["maxIter"]) -> models.ModelRun:
-    """Fit the four regressions on the training rows of the modelling frame."""
-    frame = materialize(models.modelling_frame(features, split))
-    run = models.ModelRun(frame)
-    run.fits = {
-        "pred_linear_regression": models.fit_linear(frame),
-        "pred_ridge_regression": models.fit_linear(frame, models.RIDGE_ALPHA),
-    }
-    train = models.train_rows(frame)
-    if train.limit(1).count() > 0:
-        run.forest = models.fit_forest(train)
-        run.boosting = models.fit_boosting(train, rounds=boosting_rounds)
-    return run
-
-
 def compare_models(run: models.ModelRun) -> DataFrame:
     """Test R-squared and RMSE of every fitted model, side by side."""
     long = models.test_rows(models.predictions_long(run.predictions()))
@@ -74,10 +55,7 @@ def compare_models(run: models.ModelRun) -> DataFrame:
 def importance(run: models.ModelRun, spark: SparkSession) -> DataFrame:
     coefs = models.coefficient_importance(run.fits["pred_linear_regression"], spark)
     impurity = models.impurity_importance(spark, run.forest, run.boosting)
-    if run.boosting is not None:
-        perm = models.permutation_importance(run.boosting, models.test_rows(run.frame))
-    else:
-        perm = spark.createDataFrame([], "feature string, permutation double, permutation_std double")
+    perm = models.permutation_importance(run.boosting, models.test_rows(run.frame))
     return models.importance_table(coefs, impurity, perm)
 
 
@@ -94,7 +72,7 @@ def rank_drivers(
 ) -> RankResult:
     """Features -> four fitted regressions -> importance scores and predictions."""
     features = build_features(raw, panel)
-    run = fit_all(features, boosting_rounds=boosting_rounds)
+    run = models.ModelRun.of(features, boosting_rounds)
     imp = materialize(importance(run, spark))
     preds = materialize(run.predictions())
     metrics = linear.regression_scores(models.test_rows(models.predictions_long(preds)), "actual", "predicted", ["model"])
@@ -130,30 +108,16 @@ def diagnostics(features: DataFrame, importance_table: DataFrame, predictions: D
 
 
 def write_all(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write each table as a new stage version and report rows written."""
-    written = []
-    for name, df in tables.items():
-        path = stage.write_stage(df, root, name)
-        rows = spark.read.option("header", True).csv(path).count()
-        written.append((name, rows))
-    return spark.createDataFrame(written, "table_name string, rows bigint")
-
-
-STAGE_SCHEMAS = {
-    "panel": ", ".join(f"{c} {t}" for c, t in [
-        ("year", "int"), ("month", "int"), ("region", "string"), ("date", "date"), ("temp_anomaly_C", "double"),
-        ("co2_ppm", "double"), ("ch4_ppb", "double"), ("n2o_ppb", "double"), ("solar_W_m2", "double"),
-        ("co2_emissions_Gt", "double"), ("land_use_Gt", "double")]),
-    "importance": "feature string, linear_std_coef double, random_forest double, gradient_boosting double, permutation double, permutation_std double, category string",
-    "top_drivers": "rank int, feature string, score double",
-}
+    """Replace stage tables under ``root`` in one step, as CSV with headers, and report the rows read back."""
+    written = TableStore(spark, root).replace(tables, "csv")
+    return spark.createDataFrame([(name, table.count()) for name, table in written.items()], "table_name string, rows bigint")
 
 
 def publish_stage_tables(spark: SparkSession, raw: RawTables, root: str, boosting_rounds: int = models.BOOSTING["maxIter"]) -> DataFrame:
-    """Write panel, features, importance, predictions and top drivers as new stage versions."""
+    """Replace panel, features, importance, predictions and top drivers together."""
     panel = build_panel(raw)
     features = build_features(raw, panel)
-    run = fit_all(features, boosting_rounds=boosting_rounds)
+    run = models.ModelRun.of(features, boosting_rounds)
     imp = materialize(importance(run, spark))
     preds = run.predictions()
     scores = imp.select("feature", F.col("permutation").alias("score"))
@@ -170,6 +134,7 @@ def publish_stage_tables(spark: SparkSession, raw: RawTables, root: str, boostin
 def run_analysis(spark: SparkSession, raw: RawTables, root: str, boosting_rounds: int = models.BOOSTING["maxIter"]) -> DataFrame:
     """Collect, model and diagnose in order, stopping at the first failing stage.
 
+    Each stage reads the tables that the one before it wrote under ``root``.
     Returns one row per stage reached: status, rows of its main table, seconds.
     """
     report = []
@@ -184,26 +149,17 @@ def run_analysis(spark: SparkSession, raw: RawTables, root: str, boosting_rounds
         report.append((name, "ok", rows, time.time() - start, None))
         return True
 
-    state: dict = {}
+    store = TableStore(spark, root)
 
     def collect():
-        state["panel"] = build_panel(raw)
-        stage.write_stage(state["panel"], root, "panel")
-        return state["panel"].count()
+        return store.replace({"panel": build_panel(raw)})["panel"].count()
 
     def model():
-        res = rank_drivers(spark, raw, boosting_rounds, state["panel"])
-        state["result"] = res
-        for name, df in (("features", res.features), ("importance", res.importance), ("predictions", res.predictions)):
-            stage.write_stage(df, root, name)
-        return res.importance.count()
+        found = rank_drivers(spark, raw, boosting_rounds, store.read("panel"))
+        return store.replace({"features": found.features, "importance": found.importance, "predictions": found.predictions})["importance"].count()
 
     def diagnose():
-        res = state["result"]
-        tables = diagnostics(res.features, res.importance, res.predictions)
-        for name, df in tables.items():
-            stage.write_stage(df, root, name)
-        return len(tables)
+        return len(store.replace(diagnostics(*(store.read(name) for name in ("features", "importance", "predictions")))))
 
     for name, fn in (("collect", collect), ("model", model), ("diagnose", diagnose)):
         if not stage_run(name, fn):

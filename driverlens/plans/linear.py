@@ -1,10 +1,9 @@
 """Least-squares and ridge regression from distributed second moments.
 
-One aggregation over the training rows produces the means and the centred
-(co)variance matrix of features and target; partial aggregates combine
-map-side, so the pass scales with the data while the solve only sees a
-``k x k`` matrix (k = number of features).  The intercept is left free
-(unpenalised) by centring.
+One pass over the training rows produces the means and the centred
+(co)variance matrix of features and target, and every fit is solved from it: a
+``k x k`` matrix (k = number of features), however many rows there are.  The
+intercept is left free (unpenalised) by centring.
 
 - Least squares: the minimum-norm solution ``b = pinv(Cxx) Cxy``, well defined
   when the design is singular (a constant feature, or two features that are
@@ -18,6 +17,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,30 +54,29 @@ class LinearFit:
 def second_moments(df: DataFrame, features: Sequence[str], target: str) -> dict:
     """Count, means and population (co)variances of features and target over complete rows.
 
-    One aggregation of plain sums and sums of products (cheap partial
-    aggregates that combine map-side); centring happens on the ``k x k``
-    result.  Inputs are expected on a standardised scale, where the
-    cancellation in ``E[xy] - E[x]E[y]`` is harmless.
+    Each task multiplies its rows as blocks of a matrix that has a column of ones, so
+    one product holds the count, the sums and the sums of products.  The small
+    products are added up by place.  Inputs are expected on a standardised scale,
+    where the cancellation in ``E[xy] - E[x]E[y]`` is harmless.
     """
-    feats = list(features)
-    cols = [*feats, target]
-    rows = df.na.drop(subset=cols)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(cols)]
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            aggs.append(F.sum(F.col(a).cast("double") * F.col(cols[j]).cast("double")).alias(f"p{i}_{j}"))
-    row = rows.agg(*aggs).first()
-    k = len(cols)
-    n = int(row["n"])
-    if n == 0:
-        return {"n": 0, "means": np.zeros(k), "cov": np.zeros((k, k))}
-    means = np.array([row[f"s{i}"] / n for i in range(k)])
-    cov = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            cov[i, j] = cov[j, i] = row[f"p{i}_{j}"] / n - means[i] * means[j]
-    return {"n": n, "means": means, "cov": cov}
+    cols = [*features, target]
+    size = len(cols) + 1
+
+    def products(batches):
+        total = np.zeros((size, size))
+        for batch in batches:
+            block = np.column_stack([np.ones(len(batch)), *(c.to_numpy(zero_copy_only=False) for c in batch.columns)])
+            total += block.T @ block
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size * size)), pa.array(total.ravel())], ["place", "value"])
+
+    rows = df.na.drop(subset=cols).select(*(F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(cols)))
+    found = rows.mapInArrow(products, "place bigint, value double").groupBy("place").agg(F.sum("value").alias("value")).collect()
+    sums = np.zeros(size * size)
+    sums[[r["place"] for r in found]] = [r["value"] for r in found]
+    sums = sums.reshape(size, size)
+    n = int(sums[0, 0])
+    means = sums[0, 1:] / max(n, 1)
+    return {"n": n, "means": means, "cov": sums[1:, 1:] / max(n, 1) - np.outer(means, means)}
 
 
 def solve(moments: dict, features: Sequence[str], alpha: float = 0.0) -> LinearFit:

@@ -9,7 +9,8 @@ estimators fitted on the cached training rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 from driverlens.catalog import CATEGORY, FEATURES, MODELS, TARGET
 from driverlens.plans import features as feat
 from driverlens.plans import linear
+from driverlens.session import materialize
 
 Z = "z_"
 KEY = ["year", "month", "region"]
 # Raw columns kept beside the predictions.
 CONTEXT = ["date", TARGET, "co2_ppm", "ch4_ppb", "solar_W_m2", "aerosol_AOD", "enso_proxy", "volcanic_flag"]
+LINEAR_MODELS = ("linear_regression", "ridge_regression")
 RIDGE_ALPHA = 1.0
 SEED = 42
 FOREST = {"numTrees": 200, "maxDepth": 8}
@@ -54,9 +57,10 @@ def test_rows(frame: DataFrame) -> DataFrame:
     return frame.filter(F.col("split") == "test")
 
 
-def fit_linear(frame: DataFrame, alpha: float = 0.0) -> linear.LinearFit:
-    fit = linear.fit_least_squares(train_rows(frame), [Z + f for f in FEATURES], TARGET, alpha)
-    return linear.LinearFit(tuple(FEATURES), fit.intercept, fit.coefficients, fit.n)
+def fit_linear_models(frame: DataFrame) -> dict[str, linear.LinearFit]:
+    """The least-squares and the ridge fit on the training rows, from one pass over them, by prediction column."""
+    moments = linear.second_moments(train_rows(frame), [Z + f for f in FEATURES], TARGET)
+    return {f"pred_{name}": linear.solve(moments, FEATURES, alpha) for name, alpha in zip(LINEAR_MODELS, (0.0, RIDGE_ALPHA), strict=True)}
 
 
 def coefficient_importance(fit: linear.LinearFit, spark: SparkSession) -> DataFrame:
@@ -69,9 +73,6 @@ def coefficient_importance(fit: linear.LinearFit, spark: SparkSession) -> DataFr
     )
 
 
-LINEAR_MODELS = ("linear_regression", "ridge_regression")
-
-
 def with_linear_predictions(frame: DataFrame, fits: dict[str, linear.LinearFit]) -> DataFrame:
     return frame.withColumns({col: fit.prediction(Z) for col, fit in fits.items()})
 
@@ -158,14 +159,18 @@ def permutation_importance(model, test: DataFrame, repeats: int = PERMUTATION_RE
 
     Each repeat pairs every row with a random donor row.  Only then are rows
     multiplied by feature, each copy taking one value from the donor, so the
-    shuffle carries a copy per repeat and not per feature.
+    shuffle carries a copy per repeat and not per feature.  Without a model or test
+    rows the result is empty.
     """
+    nothing = test.sparkSession.createDataFrame([], "feature string, permutation double, permutation_std double")
+    if model is None:
+        return nothing
     pred = model.getOrDefault("predictionCol")
     zcols = [Z + f for f in FEATURES]
     rows = test.select(*KEY, TARGET, *zcols)
     base = linear.regression_scores(model.transform(assembled(rows)), TARGET, pred).first()
     if not base["n"]:
-        return test.sparkSession.createDataFrame([], "feature string, permutation double, permutation_std double")
+        return nothing
     swapped = donor_pairs(rows, zcols, repeats, seed).withColumn("f", F.explode(F.sequence(F.lit(0), F.lit(len(zcols) - 1))))
     swapped = swapped.withColumns({c: F.when(F.col("f") == i, F.col("donor")[i]).otherwise(F.col(c)) for i, c in enumerate(zcols)}).drop("donor")
     r2 = linear.regression_scores(model.transform(assembled(swapped)), TARGET, pred, ["f", "rep"])
@@ -209,18 +214,33 @@ def importance_table(coefficients: DataFrame, impurity: DataFrame, permutation:
 
 @dataclass
 class ModelRun:
-    """The fitted models and the tables of one modelling run."""
+    """One modelling run: each model is fitted when it is first asked for, and there are no trees without training rows."""
 
     frame: DataFrame
-    fits: dict = field(default_factory=dict)
-    forest: object = None
-    boosting: object = None
+    boosting_rounds: int = BOOSTING["maxIter"]
+
+    @classmethod
+    def of(cls, features: DataFrame, boosting_rounds: int = BOOSTING["maxIter"], split: str = "hash") -> ModelRun:
+        return cls(materialize(modelling_frame(features, split)), boosting_rounds)
+
+    @cached_property
+    def fits(self) -> dict[str, linear.LinearFit]:
+        return fit_linear_models(self.frame)
+
+    @cached_property
+    def forest(self):
+        train = train_rows(self.frame)
+        return None if train.isEmpty() else fit_forest(train)
+
+    @cached_property
+    def boosting(self):
+        train = train_rows(self.frame)
+        return None if train.isEmpty() else fit_boosting(train, rounds=self.boosting_rounds)
 
     def predictions(self) -> DataFrame:
+        """Every row with the predictions of all four models, null for one that wasn't fitted."""
         scored = with_linear_predictions(self.frame, self.fits)
-        cols = list(self.fits)
-        for model in (self.forest, self.boosting):
-            if model is not None:
-                scored = model.transform(assembled(scored)).drop("features_vec")
-                cols.append(model.getOrDefault("predictionCol"))
-        return prediction_table(scored, cols)
+        trees = {"pred_random_forest": self.forest, "pred_gradient_boosting": self.boosting}
+        for column, model in trees.items():
+            scored = model.transform(assembled(scored)).drop("features_vec") if model else scored.withColumn(column, F.lit(None).cast("double"))
+        return prediction_table(scored, [*self.fits, *trees])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from driverlens.functions.calendar import month_start
 from driverlens.operators.windows import fill_gaps, forward_fill
 from driverlens.plans import series
+from driverlens.session import materialize
 from driverlens.sources import events as ev
 from driverlens.sources import indicators as ind
 from driverlens.sources import solar as sol
@@ -31,17 +32,18 @@ OPTIONAL = ["ch4_ppb", "n2o_ppb", "solar_W_m2", "co2_emissions_Gt", "land_use_Gt
 MIN_ROWS = 1000  # the smallest panel worth modelling
 
 
-def merge_panel(target: DataFrame, gases: DataFrame, solar: DataFrame, yearly: DataFrame) -> DataFrame:
+def merge_panel(target: DataFrame, gases: DataFrame, solar: DataFrame, yearly: DataFrame, years: DataFrame | None = None) -> DataFrame:
     """Attach drivers to the regional target rows, fill the yearly measures, drop incomplete rows.
 
     ``target``: region, year, month, temp_anomaly_C.  ``gases``: year, month and
     the gas columns.  ``solar``: year, month, solar_W_m2.  ``yearly``: year and
-    the yearly measures.  The target rows decide which rows exist.
+    the yearly measures.  The target rows decide which rows exist.  ``years``: the
+    years of the whole panel, if ``target`` has only some of its regions.
     """
     rows = target.select("year", "month", "region", "temp_anomaly_C")
     # Yearly measures are forward-filled over the years that have panel rows,
     # before incomplete rows are dropped.
-    years = rows.select("year").distinct().join(yearly, "year", "left")
+    years = (rows.select("year").distinct() if years is None else years).join(yearly, "year", "left")
     years = forward_fill(years, YEARLY, [], ["year"], suffix="")
     panel = (
         rows.join(gases, ["year", "month"], "left")
@@ -54,10 +56,10 @@ def merge_panel(target: DataFrame, gases: DataFrame, solar: DataFrame, yearly: D
 
 
 def collect_panel(gas_lines: DataFrame, grid_lines: DataFrame, indicator_rows: DataFrame, solar_monthly: DataFrame) -> DataFrame:
-    """The merged panel from the raw landed tables."""
+    """The merged panel from the raw landed tables; what it reads twice is written once."""
     return merge_panel(
-        series.regional_target(grid_lines),
-        series.gmean_drivers(gas_lines),
+        materialize(series.regional_target(grid_lines)),
+        materialize(series.gmean_drivers(gas_lines)),
         sol.solar_by_month(solar_monthly),
         ind.world_indicators(indicator_rows),
     )

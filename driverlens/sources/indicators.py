@@ -105,7 +105,7 @@ def quarantine_indicator_rows(indicators: DataFrame) -> DataFrame:
             "year",
             "copies",
             (F.col("copies") > 1).alias("duplicate"),
-            (F.col("country") != F.btrim("country")).alias("padded_name"),
+            F.col("country").rlike(r"^\s|\s$").alias("padded_name"),
             (F.col("_co2") == 0).alias("no_emissions"),
             (F.col("_land") == 0).alias("no_land_use"),
         )

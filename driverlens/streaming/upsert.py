@@ -1,89 +1,38 @@
 """Keep current-series tables up to date as landed files stream in.
 
-Each micro-batch is merged into a keyed table with ``foreachBatch``.  The
-table is versioned by batch: batch ``b`` reads the newest complete version
-written before it, merges, and writes a new version tagged ``b``.  A replayed
-batch (after a restart) recomputes the same version from the same inputs, so
-progress is exactly-once without deleting anything.  The merge itself is the
-batch job's newest-landing rule applied to the old table plus the new rows,
-which is why the final table equals the batch result over all rows seen.
+Each micro-batch is merged into a stage table with ``foreachBatch``, which writes
+only the parts of the table that the batch has series of.  The merge is the batch
+job's newest-landing rule over the stored and the new rows, so merging a batch once
+more changes nothing: after a restart, a replayed batch neither loses nor repeats
+rows, and the table in the end equals the batch result over all rows seen.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from driverlens.functions.calendar import month_start
 from driverlens.operators.latest import newest_landing
 from driverlens.plans import series
 from driverlens.sources import gas, grid
+from driverlens.sources.stage import TableStore
 
-PREFIX = "v-"
-SUCCESS = "_SUCCESS"
-
-GAS_STATE = "site string, gas string, year int, month int, landed_at timestamp, file string, line_no int, value double"
-GRID_STATE = "region string, source string, year int, month int, landed_at timestamp, file string, line_no int, temp_anomaly_C double"
-
-
-class VersionedTable:
-    """A Parquet table kept as one immutable folder per batch version."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
-
-    def latest(self, before: int | None = None) -> str | None:
-        jvm, fs, base = self._fs()
-        if not fs.exists(base):
-            return None
-        found = []
-        for status in fs.listStatus(base):
-            name = status.getPath().getName()
-            if not (status.isDirectory() and name.startswith(PREFIX)):
-                continue
-            batch = int(name[len(PREFIX):].split("-")[0])
-            if before is not None and batch >= before:
-                continue
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{status.getPath().toString()}/{SUCCESS}")):
-                found.append((batch, name, status.getPath().toString()))
-        return max(found)[2] if found else None
-
-    def read(self, schema: str, before: int | None = None) -> DataFrame | None:
-        path = self.latest(before)
-        return None if path is None else self.spark.read.schema(schema).parquet(path)
-
-    def write(self, df: DataFrame, batch_id: int) -> str:
-        path = f"{self.root}/{PREFIX}{batch_id:015d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
-
-
-def merge_gas_batch(old: DataFrame | None, parsed: DataFrame) -> DataFrame:
-    """Newest landing per site and gas over the stored state and a batch of parsed rows."""
-    rows = parsed.select("site", "gas", "year", "month", "landed_at", "file", "line_no", "value")
-    if old is not None:
-        rows = old.unionByName(rows)
-    return newest_landing(rows, series.GAS_SERIES, series.PERIOD, ["value"]).select(
-        "site", "gas", "year", "month", "landed_at", "file", "line_no", "value"
-    )
-
-
-def merge_grid_batch(old: DataFrame | None, cells: DataFrame) -> DataFrame:
-    """Newest landing per region and source over the stored state and a batch of cells."""
-    rows = cells.select("region", "source", "year", "month", "landed_at", "file", "line_no", "temp_anomaly_C")
-    if old is not None:
-        rows = old.unionByName(rows)
-    return newest_landing(rows, ["region", "source"], series.PERIOD, ["temp_anomaly_C"]).select(
-        "region", "source", "year", "month", "landed_at", "file", "line_no", "temp_anomaly_C"
-    )
+GAS_STATE = ["site", "gas", "year", "month", "landed_at", "file", "line_no", "value"]
+GRID_STATE = ["region", "source", "year", "month", "landed_at", "file", "line_no", "temp_anomaly_C"]
+
+
+def newest_gas_landings(stored: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The newest landing of each site and gas among stored and newly parsed rows."""
+    rows = stored.select(*GAS_STATE).unionByName(parsed.select(*GAS_STATE))
+    return newest_landing(rows, series.GAS_SERIES, series.PERIOD, ["value"]).select(*GAS_STATE)
+
+
+def newest_grid_landings(stored: DataFrame, cells: DataFrame) -> DataFrame:
+    """The newest landing of each region and source among stored and newly parsed rows."""
+    rows = stored.select(*GRID_STATE).unionByName(cells.select(*GRID_STATE))
+    return newest_landing(rows, ["region", "source"], series.PERIOD, ["temp_anomaly_C"]).select(*GRID_STATE)
 
 
 def current_gas_view(state: DataFrame) -> DataFrame:
@@ -94,33 +43,24 @@ def regional_target_view(state: DataFrame) -> DataFrame:
     return series.regional_target_from_parsed(state)
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def upsert_current_gas_series(stream: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = True):
-    """Start the query that merges each batch of gas lines into the current-series table."""
-
+def _merge_batches(stream: DataFrame, store: TableStore, name: str, key: list[str], parse: Callable, combine: Callable, checkpoint: str, available_now: bool):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = gas.parse_gas_lines(batch, dedupe=False)
-        if parsed.limit(1).count() == 0:
-            return
-        merged = merge_gas_batch(table.read(GAS_STATE, before=batch_id), parsed)
-        table.write(merged, batch_id)
+        table, written = store.merge(store.tables().get(name), parse(batch), key, combine)
+        if written:
+            store.commit({name: table})
 
-    return _start(stream, handle, checkpoint, available_now)
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
-def upsert_regional_target(stream: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = True):
-    """Start the query that merges each batch of grid lines into the regional target table."""
+def upsert_current_gas_series(stream: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True):
+    """Start the query that merges each batch of gas lines into the table ``gas_state`` of ``store``."""
+    parse = lambda batch: gas.parse_gas_lines(batch, dedupe=False).select(*GAS_STATE)
+    return _merge_batches(stream, store, "gas_state", series.GAS_SERIES, parse, newest_gas_landings, checkpoint, available_now)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        cells = grid.parse_grid_lines(batch)
-        if cells.limit(1).count() == 0:
-            return
-        merged = merge_grid_batch(table.read(GRID_STATE, before=batch_id), cells)
-        table.write(merged, batch_id)
 
-    return _start(stream, handle, checkpoint, available_now)
+def upsert_regional_target(stream: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True):
+    """Start the query that merges each batch of grid lines into the table ``grid_state`` of ``store``."""
+    parse = lambda batch: grid.parse_grid_lines(batch).select(*GRID_STATE)
+    return _merge_batches(stream, store, "grid_state", ["region"], parse, newest_grid_landings, checkpoint, available_now)

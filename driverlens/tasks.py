@@ -7,6 +7,8 @@ where possible; model fits run when called).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,16 +18,31 @@ from driverlens.plans import features as feat
 from driverlens.plans import changes, jobs, models
 from driverlens.plans import panel as pnl
 from driverlens.plans import series, stored
+from driverlens.plans.linear import regression_scores
 from driverlens.session import materialize, output_root, work_path
-from driverlens.sources import events, gas, grid, indicators, solar, stage
+from driverlens.sources import events, gas, grid, indicators, solar
+from driverlens.sources.stage import TableStore
 from driverlens.streaming import ingest, upsert
 from driverlens.tables import input_files, read_table
 
 
+log = logging.getLogger(__name__)
+
+
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def kept_tables(spark: SparkSession, tables_dir: str) -> TableStore:
+    """Where the jobs keep the tables they make of the inputs in ``tables_dir``, by name."""
+    return TableStore(spark, output_root(spark, "tables", tables_dir))
+
+
+def _keep(spark: SparkSession, tables_dir: str, name: str, table: DataFrame) -> DataFrame:
+    """Replace the kept table ``name`` and return it as read back."""
+    return kept_tables(spark, tables_dir).replace({name: table})[name]
+
+
 # ---------------------------------------------------------------- sources
 
 
@@ -34,7 +51,7 @@ def parse_gas_lines(spark, tables_dir):
 
 
 def quarantine_gas_lines(spark, tables_dir):
-    return gas.quarantine_gas_lines(_t(spark, tables_dir, "gas_lines"))
+    return _keep(spark, tables_dir, "quarantine_gas_lines", gas.quarantine_gas_lines(_t(spark, tables_dir, "gas_lines")))
 
 
 def current_gas_series(spark, tables_dir):
@@ -50,7 +67,7 @@ def parse_grid_lines(spark, tables_dir):
 
 
 def quarantine_grid_lines(spark, tables_dir):
-    return grid.quarantine_grid_lines(_t(spark, tables_dir, "grid_lines"))
+    return _keep(spark, tables_dir, "quarantine_grid_lines", grid.quarantine_grid_lines(_t(spark, tables_dir, "grid_lines")))
 
 
 def regional_target(spark, tables_dir):
@@ -66,7 +83,7 @@ def resolve_indicator_columns(spark, tables_dir):
 
 
 def quarantine_indicator_rows(spark, tables_dir):
-    return indicators.quarantine_indicator_rows(_t(spark, tables_dir, "indicator_rows"))
+    return _keep(spark, tables_dir, "quarantine_indicator_rows", indicators.quarantine_indicator_rows(_t(spark, tables_dir, "indicator_rows")))
 
 
 def solar_by_month(spark, tables_dir):
@@ -131,16 +148,14 @@ def approx_landing_volume(spark, tables_dir):
 
 
 def collect_panel(spark, tables_dir):
-    """The merged panel, checkpointed: later stages read it more than once."""
-    target = materialize(series.regional_target(_t(spark, tables_dir, "grid_lines")))
-    gases = materialize(series.gmean_drivers(_t(spark, tables_dir, "gas_lines")))
-    merged = pnl.merge_panel(
-        target,
-        gases,
-        solar.solar_by_month(_t(spark, tables_dir, "solar_monthly")),
-        indicators.world_indicators(_t(spark, tables_dir, "indicator_rows")),
-    )
-    return materialize(merged)
+    """The merged panel, as the table ``panel`` that replaces the one of an earlier run; logs what it holds."""
+    raw = jobs.RawTables.load(spark, tables_dir)
+    panel = _keep(spark, tables_dir, "panel", pnl.collect_panel(raw.gas_lines, raw.grid_lines, raw.indicator_rows, raw.solar_monthly))
+    found = pnl.panel_summary(panel).first()
+    log.info("panel: %d rows, %d regions, %s to %s", found["rows"], found["regions"], found["first_date"], found["last_date"])
+    if not found["meets_minimum"]:
+        log.warning("the panel has %d rows; at least %d are needed for models worth having", found["rows"], pnl.MIN_ROWS)
+    return panel
 
 
 def panel_null_profile(spark, tables_dir):
@@ -166,7 +181,7 @@ def engineer_features(spark, tables_dir):
     """
     key = (spark.sparkContext.applicationId, input_files(spark, tables_dir))
     if key not in _FEATURES:
-        _FEATURES[key] = materialize(feat.engineer_features(prepare_panel(spark, tables_dir)))
+        _FEATURES[key] = _keep(spark, tables_dir, "features", feat.engineer_features(prepare_panel(spark, tables_dir)))
     return _FEATURES[key]
 
 
@@ -198,28 +213,25 @@ def _frame(spark, tables_dir, split="hash"):
 
 
 def fit_linear(spark, tables_dir):
-    return models.fit_linear(_frame(spark, tables_dir)).table(spark)
+    return models.fit_linear_models(_frame(spark, tables_dir))["pred_linear_regression"].table(spark)
 
 
 def fit_ridge(spark, tables_dir):
-    return models.fit_linear(_frame(spark, tables_dir), models.RIDGE_ALPHA).table(spark)
+    return models.fit_linear_models(_frame(spark, tables_dir))["pred_ridge_regression"].table(spark)
 
 
 def coefficient_importance(spark, tables_dir):
-    return models.coefficient_importance(models.fit_linear(_frame(spark, tables_dir)), spark)
+    return models.coefficient_importance(models.fit_linear_models(_frame(spark, tables_dir))["pred_linear_regression"], spark)
 
 
 def _linear_predictions(spark, tables_dir, split="hash"):
     frame = _frame(spark, tables_dir, split)
-    fits = {
-        "pred_linear_regression": models.fit_linear(frame),
-        "pred_ridge_regression": models.fit_linear(frame, models.RIDGE_ALPHA),
-    }
+    fits = models.fit_linear_models(frame)
     return models.prediction_table(models.with_linear_predictions(frame, fits), list(fits))
 
 
 def linear_prediction_table(spark, tables_dir):
-    return _linear_predictions(spark, tables_dir)
+    return _keep(spark, tables_dir, "linear_predictions", _linear_predictions(spark, tables_dir))
 
 
 def predictions_long(spark, tables_dir):
@@ -231,14 +243,10 @@ def _test_long(spark, tables_dir):
 
 
 def regression_metrics(spark, tables_dir):
-    from driverlens.plans.linear import regression_scores
-
     return regression_scores(_test_long(spark, tables_dir), "actual", "predicted", ["model"])
 
 
 def chronological_holdout_metrics(spark, tables_dir):
-    from driverlens.plans.linear import regression_scores
-
     long = models.predictions_long(_linear_predictions(spark, tables_dir, "chronological"))
     scores = regression_scores(models.test_rows(long), "actual", "predicted", ["model"])
     names = spark.createDataFrame([(m,) for m in models.LINEAR_MODELS], "model string")
@@ -369,35 +377,33 @@ _RUNS: dict = {}
 
 
 def _model_run(spark, tables_dir) -> "models.ModelRun":
-    """The four fitted models, fitted once per session and state of the input files."""
+    """The four models, each fitted once per session and state of the input files."""
     key = (spark.sparkContext.applicationId, input_files(spark, tables_dir))
     if key not in _RUNS:
-        _RUNS[key] = jobs.fit_all(engineer_features(spark, tables_dir))
+        _RUNS[key] = models.ModelRun.of(engineer_features(spark, tables_dir))
     return _RUNS[key]
 
 
-def _model_summary(spark, run, model, name):
-    frame = run.frame
-    scored = models.test_rows(model.transform(models.assembled(frame)))
-    from driverlens.plans.linear import regression_scores
-
-    metrics = regression_scores(scored, TARGET, model.getOrDefault("predictionCol")).first()
-    params = {p.name: model.getOrDefault(p) for p in model.params if model.hasDefault(p) or model.isSet(p)}
-    trees = len(model.trees)
+def _model_summary(spark, frame, model, name, max_depth):
+    """One row on a fitted model; without training rows it has no trees and no scores."""
+    train, trees, scores = models.train_rows(frame).count(), 0, (models.test_rows(frame).count(), None, None)
+    if model is not None:
+        scored = models.test_rows(model.transform(models.assembled(frame)))
+        trees, scores = len(model.trees), regression_scores(scored, TARGET, model.getOrDefault("predictionCol")).first()
     return spark.createDataFrame(
-        [(name, trees, int(params.get("maxDepth", 0)), models.train_rows(frame).count(), metrics["n"], metrics["r2"], metrics["rmse"])],
+        [(name, trees, max_depth, train, *scores)],
         "model string, trees int, max_depth int, train_rows bigint, test_rows bigint, test_r2 double, test_rmse double",
     )
 
 
 def fit_forest(spark, tables_dir):
     run = _model_run(spark, tables_dir)
-    return _model_summary(spark, run, run.forest, "random_forest")
+    return _model_summary(spark, run.frame, run.forest, "random_forest", models.FOREST["maxDepth"])
 
 
 def fit_boosting(spark, tables_dir):
     run = _model_run(spark, tables_dir)
-    return _model_summary(spark, run, run.boosting, "gradient_boosting")
+    return _model_summary(spark, run.frame, run.boosting, "gradient_boosting", models.BOOSTING["maxDepth"])
 
 
 def compare_models(spark, tables_dir):
@@ -470,13 +476,12 @@ def driver_group_importance(spark, tables_dir):
 
 def engineer_stored_panels(spark, tables_dir):
     features = stored.engineer_panels(_t(spark, tables_dir, "stored_panels"), _t(spark, tables_dir, "eruption_calendar"))
-    return stage.replace_table(features, output_root(spark, "stored_panels", tables_dir), "features")
+    return _keep(spark, tables_dir, "stored_panel_features", features)
 
 
 def model_stored_panels(spark, tables_dir):
-    root = output_root(spark, "stored_panels", tables_dir)
     panels, eruptions = _t(spark, tables_dir, "stored_panels"), _t(spark, tables_dir, "eruption_calendar")
-    return stored.model_panels(panels, eruptions, lambda table, name: stage.replace_table(table, root, name))
+    return stored.model_panels(panels, eruptions, lambda table, name: _keep(spark, tables_dir, name, table))
 
 
 # ---------------------------------------------------------------- streaming
@@ -507,22 +512,22 @@ def ingest_grid_lines_stream(spark, tables_dir, root=None):
 
 
 def upsert_current_gas_series(spark, tables_dir, root=None):
+    """Stream the landed gas lines into the current series of each site and gas."""
     base = root or work_path(spark, "current_gas")
-    table = upsert.VersionedTable(spark, f"{base}/table")
+    store = TableStore(spark, f"{base}/table")
     stream = ingest.line_stream(spark, tables_dir, ingest.GAS_LINES_SCHEMA, glob="gas_lines*.parquet")
-    upsert.upsert_current_gas_series(stream, table, f"{base}/checkpoint").awaitTermination()
-    state = table.read(upsert.GAS_STATE)
-    if state is None:
+    upsert.upsert_current_gas_series(stream, store, f"{base}/checkpoint").awaitTermination()
+    if "gas_state" not in store.tables():
         return spark.createDataFrame([], "site string, gas string, year int, month int, date date, value double, landed_at timestamp")
-    return upsert.current_gas_view(state)
+    return upsert.current_gas_view(store.read("gas_state"))
 
 
 def upsert_regional_target(spark, tables_dir, root=None):
+    """Stream the landed grid lines into the current target series of each region."""
     base = root or work_path(spark, "regional_target")
-    table = upsert.VersionedTable(spark, f"{base}/table")
+    store = TableStore(spark, f"{base}/table")
     stream = ingest.line_stream(spark, tables_dir, ingest.GRID_LINES_SCHEMA, glob="grid_lines*.parquet")
-    upsert.upsert_regional_target(stream, table, f"{base}/checkpoint").awaitTermination()
-    state = table.read(upsert.GRID_STATE)
-    if state is None:
+    upsert.upsert_regional_target(stream, store, f"{base}/checkpoint").awaitTermination()
+    if "grid_state" not in store.tables():
         return spark.createDataFrame([], "region string, year int, month int, date date, temp_anomaly_C double, source string")
-    return upsert.regional_target_view(state)
+    return upsert.regional_target_view(store.read("grid_state"))

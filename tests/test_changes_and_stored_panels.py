@@ -8,7 +8,7 @@ import pytest
 
 from driverlens.catalog import FEATURES, TARGET
 from driverlens.plans import changes, diagnostics, models, stored
-from driverlens.sources import stage
+from driverlens.sources.stage import TableStore
 
 EVENTS = "event_id bigint, name string, start_month date, months int, magnitude int"
 
@@ -81,7 +81,8 @@ def test_stored_panels_are_modelled_apart_and_keep_their_event_columns(spark, tm
     assert len(second) == 29 and set(second["volcanic_flag"]) == {1} and set(second["aerosol_AOD"]) == {0.5}
     assert set(first["co2_emissions_Gt"]) == {0.0}
 
-    write = lambda table, name: stage.replace_table(table, str(tmp_path), name)
+    store = TableStore(spark, str(tmp_path))
+    write = lambda table, name: store.replace({name: table})[name]
     found = {(r.panel_id, r.model): r for r in stored.model_panels(panels, events, write).collect()}
     assert len(found) == 6 and all(found[3, m][2:] == (0, 0, None, None, None, None) for m in models.LINEAR_MODELS)
 
@@ -94,7 +95,7 @@ def test_stored_panels_are_modelled_apart_and_keep_their_event_columns(spark, tm
     one = found[1, "linear_regression"]
     assert (one.n_train, one.n_test, one.top_driver) == (train.sum(), (~train).sum(), FEATURES[np.abs(b).argmax()])
     assert one.r2 == pytest.approx(r2, rel=1e-6) and one.label == f"R² = {one.r2:.2f}"
-    assert stage.latest_version(spark, str(tmp_path), "panel_predictions")
+    assert store.read("panel_predictions").count() == 2 * (120 + 29)
 
 
 def test_group_importance_adds_up_each_method(spark):

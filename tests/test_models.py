@@ -12,7 +12,8 @@ from driverlens.plans import linear, models
 def test_least_squares_matches_minimum_norm_solution(spark, data_root):
     frame = models.modelling_frame(tasks.engineer_features(spark, f"{data_root}/sf0.01"))
     train = models.train_rows(frame).select(TARGET, *[models.Z + f for f in FEATURES]).toPandas()
-    fit = models.fit_linear(frame)
+    fits = models.fit_linear_models(frame)
+    fit = fits["pred_linear_regression"]
     X = train[[models.Z + f for f in FEATURES]].to_numpy()
     y = train[TARGET].to_numpy()
     Xc, yc = X - X.mean(axis=0), y - y.mean()
@@ -20,7 +21,7 @@ def test_least_squares_matches_minimum_norm_solution(spark, data_root):
     assert np.allclose(fit.coefficients, b, rtol=1e-6, atol=1e-8)
     assert fit.intercept == pytest.approx(y.mean() - X.mean(axis=0) @ b, rel=1e-9)
 
-    ridge = models.fit_linear(frame, 1.0)
+    ridge = fits["pred_ridge_regression"]
     br = np.linalg.solve(Xc.T @ Xc + np.eye(len(FEATURES)), Xc.T @ yc)
     assert np.allclose(ridge.coefficients, br, rtol=1e-8, atol=1e-10)
 

@@ -5,6 +5,7 @@ import tempfile
 
 from driverlens.plans import series
 from driverlens.sources import gas
+from driverlens.sources.stage import TableStore
 from driverlens.streaming import ingest, upsert
 from tests.frames import diff_frames, to_pandas
 
@@ -48,10 +49,10 @@ def test_ingest_and_upsert_match_batch(spark):
     assert not diff_frames(got, want, ["line_id"])
     assert len(to_pandas(spark.read.parquet(out.quarantine))) == 1  # the n/a line
 
-    table = upsert.VersionedTable(spark, f"{root}/current")
+    table = TableStore(spark, f"{root}/current", parts=4)
     stream = ingest.line_stream(spark, f"{landing}/*", SCHEMA, max_files=1)
     upsert.upsert_current_gas_series(stream, table, f"{root}/ck_upsert").awaitTermination()
-    got = to_pandas(upsert.current_gas_view(table.read(upsert.GAS_STATE)))
+    got = to_pandas(upsert.current_gas_view(table.read("gas_state")))
     want = to_pandas(series.current_gas_series(everything))
     assert not diff_frames(got, want, ["site", "gas", "year", "month"])
     assert sorted(got["month"]) == [1]  # the newest landing parses only January (February reads n/a); March is gone
