@@ -1,18 +1,20 @@
-"""Fuzzy line de-duplication by exact Jaccard similarity, in DataFrame functions only.
-
-A line's shingles are up to eight characters from the start of each word, from every
-character after a word's eighth, and from each character in the common scripts without
-spaces, so every character lies in one.  Equal lines are one.  Two distinct lines can
-only be similar if they share one of their rarest shingles; lines that do are compared,
-except where their sizes, the shingle's places or a parity sketch already rule it out.
-None of these filters loses a similar pair.  Large groups of near copies are joined first,
-through a few hubs found by MinHash, and lines that are already joined aren't compared
-again, so that work doesn't grow with the pairs of a group.  Distributed union-find joins
-what was verified, and the earliest line of each component stays.
+"""Fuzzy line de-duplication by MinHash.
+
+Every character of a line starts a shingle of up to eight characters.  Minima of
+their hashes put a line into a few buckets, and similar lines meet in at least one of
+them with high probability.  In each bucket all lines are compared with one hub first,
+which joins whole groups of near copies; then those lines are compared that are still
+apart.  A pair counts if the exact Jaccard similarity of its shingles is high enough.
+Distributed union-find joins what was verified, and the earliest line of each
+component stays.  Equal lines are one line throughout.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,107 +22,113 @@ from driverlens.llm.components import connected_components
 from driverlens.session import discard, materialize
 
 MIN_SIMILARITY = 0.8
-_SHINGLE = r"(?=((?:(?<!\S)\S|(?<=\S{8})\S|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]).{0,7}))"
-#: One line in so many tells which shingles are frequent, and so many of those are told apart.
-_SAMPLED, _FREQUENT = 32, 50_000
-#: Different orders of the hashes; each gives two buckets for the search of hubs.
-_ORDERS = (0, 0x5DEECE66D1CE4E5B, 0x2545F4914F6CDD1D)
-
-
-def shingle_list(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(_SHINGLE), F.lit(1))
-
-
-def text_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no``, ``line`` and its hash ``line_key`` for every line that isn't blank."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")).where(r"line rlike '\\S'")
+SHINGLE_CHARS = 8
+#: At a similarity of 0.8, two lines share one of 9 buckets of 3 minima with a probability of 0.998.
+BANDS, ROWS = 9, 3
+_FACTORS = np.random.default_rng(8).integers(1 << 63, size=(BANDS * ROWS + ROWS + 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_CHUNK_CHARS = 1 << 20  # characters hashed at once, but for longer lines
+
+
+def shingles(line: str) -> set[str]:
+    """Up to eight characters from every place in a line."""
+    return {line[at : at + SHINGLE_CHARS] for at in range(len(line))}
+
+
+def band_hashes(lines: list[str]) -> np.ndarray:
+    """The buckets of each line, which mustn't be empty: a row a line and a column a band."""
+    gap = "\0" * (SHINGLE_CHARS - 1)
+    chars = np.frombuffer((gap.join(lines) + gap).encode("utf-32-le"), np.uint32)
+    size = len(chars) - len(gap)
+    hashes = np.zeros(size, np.uint64)
+    for ahead in range(SHINGLE_CHARS):
+        hashes *= _FACTORS[-1]
+        hashes += chars[ahead : ahead + size]
+    hashes ^= hashes >> np.uint64(32)
+    short = (hashes * _FACTORS[-1] >> np.uint64(32)).astype(np.uint32)
+    stops = np.cumsum([len(line) + len(gap) for line in lines]) - len(gap)
+    edges = np.column_stack([np.concatenate([[0], stops[:-1] + len(gap)]), stops]).ravel()[:-1]  # what lies between lines is left out
+    buckets = np.tile(np.arange(BANDS, dtype=np.uint64), (len(lines), 1))
+    for number, factor in enumerate(_FACTORS[: BANDS * ROWS]):
+        least = np.minimum.reduceat(short * np.uint32(factor >> np.uint64(32) | np.uint64(1)) ^ np.uint32(factor & np.uint64(0xFFFFFFFF)), edges)[::2]
+        buckets[:, number // ROWS] += least * _FACTORS[BANDS * ROWS + number % ROWS]
+    return (buckets ^ buckets >> np.uint64(29)).view(np.int64)
+
+
+def buckets_of(line: Column) -> Column:
+    """The buckets that a line falls into."""
+
+    @F.arrow_udf("array<bigint>")
+    def banded(lines: pa.Array) -> pa.Array:
+        held, size, found = [], 0, [np.zeros((0, BANDS), np.int64)]
+        for line in lines.to_pylist():
+            held.append(line)
+            size += len(line)
+            if size > _CHUNK_CHARS:
+                found.append(band_hashes(held))
+                held, size = [], 0
+        if held:
+            found.append(band_hashes(held))
+        values = np.concatenate(found)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * BANDS, pa.int32()), pa.array(values.ravel()))
+
+    return banded(line)
+
+
+def text_lines(docs: DataFrame, *keys: str) -> DataFrame:
+    """``keys``, ``line_no``, ``line`` and its hash ``line_key`` for every line that isn't blank."""
+    lines = docs.select(*keys, F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")).where(r"line rlike '\\S'")
     return lines.withColumn("line_key", F.xxhash64("line"))
 
 
-def _shingle_hashes(line: Column) -> Column:
-    return F.array_distinct(F.transform(shingle_list(line), lambda s: F.xxhash64(s)))
-
-
-def _close(x: Column, y: Column, min_similarity: float) -> Column:
-    """Whether parity sketches let two lines be similar: they differ in at most as many bits as the sets in shingles."""
-    differ = F.bit_count(x["parity"].bitwiseXOR(y["parity"]))
-    return differ <= (x["size"] + y["size"]) * ((1 - min_similarity) / (1 + min_similarity)) + 1e-9
-
-
-def hub_pairs(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of a line and the hub of a bucket that its smallest or largest hash puts it into."""
-    # The generator keeps the hashes from being computed anew for each expression on them.
-    hashes = lines.select("line_key", F.explode(F.array(_shingle_hashes(F.col("line")))).alias("h")).where("size(h) > 0")
-    parity = F.expr("aggregate(h, 0L, (p, x) -> p ^ shiftleft(1L, cast(x & 63 as int)))")
-    orders = [F.transform("h", lambda h, o=o: h.bitwiseXOR(F.lit(o))) if o else F.col("h") for o in _ORDERS]
-    bands = F.array(*(F.xxhash64(F.lit(i), end(o)) for i, o in enumerate(orders) for end in (F.array_min, F.array_max)))
-    line = F.struct("line_key", F.size("h").alias("size"), parity.alias("parity")).alias("line")
-    buckets = materialize(hashes.select(line, F.explode(bands).alias("bucket")).distinct())
-    mixed = F.struct(F.col("line.line_key").bitwiseXOR(F.col("bucket")), "line")
-    hubs = buckets.groupBy("bucket").agg(F.min(mixed)["line"].alias("hub"), F.max(mixed)["line"].alias("last")).where("hub <> last")
-    pairs = buckets.join(hubs, "bucket").where("hub <> line").where(_close(F.col("hub"), F.col("line"), min_similarity))
-    pairs = materialize(pairs.select(F.least("hub.line_key", "line.line_key").alias("a"), F.greatest("hub.line_key", "line.line_key").alias("b")).distinct())
+def shared_buckets(lines: DataFrame) -> DataFrame:
+    """``bucket``, ``line_key`` and the bucket's ``hub``, its smallest key, for buckets of two distinct lines or more."""
+    buckets = materialize(lines.select("line_key", F.explode(buckets_of(F.col("line"))).alias("bucket")).distinct())
+    hubs = buckets.groupBy("bucket").agg(F.min("line_key").alias("hub"), F.max("line_key").alias("last")).where("hub < last").drop("last")
+    shared = materialize(buckets.join(hubs, "bucket"))
     discard(buckets)
+    return shared
+
+
+def verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) of lines whose shingles have a Jaccard similarity of ``min_similarity`` or more."""
+
+    @F.arrow_udf("boolean")
+    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
+        known, found = lru_cache(maxsize=16)(shingles), []
+        for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True):
+            a, b = known(a), known(b)
+            fits = min(len(a), len(b)) >= min_similarity * max(len(a), len(b))
+            common = len(a & b) if fits else 0
+            found.append(fits and common >= min_similarity * (len(a) + len(b) - common))
+        return pa.array(found, pa.bool_())
+
+    lines = pairs.join(texts.toDF("b", "right"), "b").join(texts.toDF("a", "left"), "a")
+    return materialize(lines.where(similar("left", "right")).select("a", "b"))
+
+
+def pairs_apart(shared: DataFrame, joined: DataFrame) -> DataFrame:
+    """Pairs of lines that share a bucket but aren't in one component of ``joined``, except those with its hub."""
+    members = shared.join(joined.withColumnRenamed("node", "line_key"), "line_key", "left")
+    members = members.withColumn("component", F.coalesce("component", "line_key"))
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
+    members = materialize(members.where("line_key > hub").join(mixed.select("bucket"), "bucket").select("bucket", "line_key", "component"))
+    x, y = members.alias("x"), members.alias("y")
+    apart = F.expr("x.bucket = y.bucket and x.line_key < y.line_key and x.component <> y.component")
+    pairs = materialize(x.join(y, apart).select(F.col("x.line_key").alias("a"), F.col("y.line_key").alias("b")).distinct())
+    discard(members)
     return pairs
 
 
-def rare_shingles(lines: DataFrame, joined: DataFrame, min_similarity: float) -> DataFrame:
-    """The rarest shingles of each distinct line: ``shingle``, ``line_key``, ``size`` of its set, ``most``, ``parity`` and ``component``.
-
-    ``most`` is the size up to which another line can still be similar if this is
-    the first shingle, from the rarest on, that both have.  ``parity`` has 64 bits,
-    and each shingle of the line flips one.
-    """
-    hashes = lines.dropDuplicates(["line_key"]).select("line_key", F.explode(_shingle_hashes(F.col("line"))).alias("h"))
-    sample = lines.where(F.pmod("line_key", F.lit(_SAMPLED)) == 0).dropDuplicates(["line_key"])
-    counts = sample.select(F.explode(_shingle_hashes(F.col("line"))).alias("h")).groupBy("h").count().where("count > 2")
-    frequent = counts.orderBy(F.desc("count"), "h").limit(_FREQUENT).select("h", F.log2("count").cast("int").alias("often"))
-    # The frequency goes into the upper bits, so that sorting puts rare shingles first.
-    ranked = F.shiftleft(F.coalesce("often", F.lit(0)).cast("bigint"), 57).bitwiseOR(F.shiftrightunsigned("h", 7))
-    parity = F.bit_xor(F.expr("shiftleft(1L, cast(h & 63 as int))"))
-    sets = hashes.join(F.broadcast(frequent), "h", "left").groupBy("line_key").agg(F.sort_array(F.collect_list(ranked)).alias("shingles"), parity.alias("parity"))
-    sets = sets.join(joined.withColumnRenamed("node", "line_key"), "line_key", "left")
-    size = F.size("shingles")
-    prefix = F.slice("shingles", 1, size - F.ceil(size * min_similarity - 1e-9).cast("int") + 1)
-    entries = sets.select("line_key", "parity", "component", size.alias("size"), F.posexplode(prefix).alias("at", "shingle"))
-    most = F.floor((F.col("size") - F.col("at")) * ((1 + min_similarity) / min_similarity) + 1e-9) - F.col("size")
-    return entries.select("shingle", "line_key", "size", most.cast("int").alias("most"), "parity", "component")
-
-
-def candidate_pairs(lines: DataFrame, joined: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of distinct lines, among them all of ``min_similarity`` or more that aren't in one component of ``joined``."""
-    entries = materialize(rare_shingles(lines, joined, min_similarity))
-    x, y = entries.alias("x"), entries.alias("y")
-    # Each condition names both sides, so that both read the same shuffled rows.
-    fits = F.expr("x.shingle = y.shingle and x.most >= greatest(x.size, y.size) and x.size <= least(y.size, y.most)")
-    once = F.expr("x.size < y.size or x.line_key < y.line_key")
-    apart = F.expr("coalesce(x.component <> y.component, true)")
-    close = _close(F.struct("x.parity", "x.size"), F.struct("y.parity", "y.size"), min_similarity)
-    pairs = x.join(y, fits & once & apart & close).select(F.col("x.line_key").alias("a"), F.col("y.line_key").alias("b")).distinct()
-    pairs = materialize(pairs)
-    discard(entries)
-    return pairs
-
-
-def verified(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
-    """The ``pairs`` whose lines have a Jaccard similarity of ``min_similarity`` or more; discards the table of ``pairs``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
-    sets = materialize(lines.join(wanted, "line_key").dropDuplicates(["line_key"]).select("line_key", _shingle_hashes(F.col("line")).alias("shingles")))
-    left = sets.select(F.col("line_key").alias("a"), F.col("shingles").alias("s"))
-    right = sets.select(F.col("line_key").alias("b"), F.col("shingles").alias("t"))
-    common = F.size(F.array_intersect("s", "t"))
-    jaccard = common / (F.size("s") + F.size("t") - common)
-    links = materialize(pairs.join(left, "a").join(right, "b").where(jaccard >= min_similarity).select("a", "b"))
-    discard(sets)
-    discard(pairs)
-    return links
-
-
 def similar_lines(lines: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Verified links ``a``, ``b`` between distinct lines (``line_key``, ``line``) that join all pairs of ``min_similarity`` or more."""
-    links = verified(hub_pairs(lines, min_similarity), lines, min_similarity)
-    joined = materialize(connected_components(links))
-    return links.union(verified(candidate_pairs(lines, joined, min_similarity), lines, min_similarity))
+    """Verified links ``a``, ``b`` between distinct lines (``line_key``, ``line``) that join those of ``min_similarity`` or more."""
+    shared = shared_buckets(lines)
+    texts = materialize(lines.select("line_key", "line").join(shared.select("line_key").distinct(), "line_key").dropDuplicates(["line_key"]))
+    links = verified(shared.where("line_key > hub").select(F.col("hub").alias("a"), F.col("line_key").alias("b")).distinct(), texts, min_similarity)
+    pairs = pairs_apart(shared, connected_components(links))
+    links = links.union(verified(pairs, texts, min_similarity))
+    for table in (shared, texts, pairs):
+        discard(table)
+    return links
 
 
 def drop_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -128,20 +136,22 @@ def drop_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY)
 
     Earlier means in a smaller ``doc_id`` or further up in the same document.
     Blank lines always stay and are not counted.  A null text stays null and has no
-    lines.  Rows that share a ``doc_id``, or lack one, count as one document: what
-    repeats elsewhere goes from all of them.  Other columns stay, except earlier
-    ones named like the added ones.
+    lines.  Rows that share a ``doc_id``, or lack one, are documents of their own if
+    their texts differ, in the order of a hash; equal ones count as one document.
+    Other columns stay, except earlier ones named like the added ones.
     """
-    lines = text_lines(docs)
-    firsts = lines.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
+    docs = docs.drop("n_lines", "n_removed").withColumn("_text", F.xxhash64("text"))
+    lines = text_lines(docs, "doc_id", "_text")
+    place = F.struct("doc_id", "_text", "line_no")
+    firsts = lines.groupBy("line_key").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     linked = connected_components(similar_lines(lines, min_similarity))
-    firsts = materialize(firsts.join(linked.withColumnRenamed("node", "line_key"), "line_key", "left").where("n > 1 or component is not null"))
+    firsts = materialize(firsts.join(linked.withColumnRenamed("node", "line_key"), "line_key", "left").where("first <> last or component is not null"))
     firsts = firsts.withColumn("component", F.coalesce("component", "line_key"))
     kept = firsts.join(firsts.groupBy("component").agg(F.min("first").alias("kept")), "component").select("line_key", "kept")
-    repeated = lines.select("doc_id", "line_no", "line_key").join(kept, "line_key").where(~F.struct("doc_id", "line_no").eqNullSafe(F.col("kept")))
-    removed = repeated.groupBy("doc_id").agg(F.collect_set("line_no").alias("removed")).withColumnRenamed("doc_id", "_doc")
+    repeated = lines.drop("line").join(kept, "line_key").where(~place.eqNullSafe(F.col("kept")))
+    removed = repeated.groupBy("doc_id", "_text").agg(F.collect_set("line_no").alias("removed")).toDF("_doc", "_same", "removed")
 
-    found = docs.drop("n_lines", "n_removed").join(removed, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
+    found = docs.join(removed, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_text") == F.col("_same")), "left")
     split = F.split("text", "\n", -1)
     stays = F.filter(split, lambda line, at: ~F.array_contains("removed", at))
     return found.withColumns(
@@ -150,4 +160,4 @@ def drop_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY)
             "n_removed": F.coalesce(F.size("removed"), F.lit(0)),
             "text": F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n")),
         }
-    ).drop("_doc", "removed")
+    ).drop("_text", "_doc", "_same", "removed")

@@ -51,7 +51,7 @@ def test_repeated_and_similar_lines_go(spark):
 
 def test_similar_lines_against_all_pairs(spark, data_root):
     lines = line_dedup.text_lines(spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")).dropDuplicates(["line_key"])
-    sets = {r[0]: set(r[1]) for r in lines.select("line_key", line_dedup.shingle_list(lines["line"])).collect()}
+    sets = {r["line_key"]: {r["line"][at : at + 8] for at in range(len(r["line"]))} for r in lines.collect()}
     wanted = {(a, b) for a in sets for b in sets if a < b and sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
     group = {r["node"]: r["component"] for r in connected_components(line_dedup.similar_lines(lines)).collect()}
     joined = [group.get(a, a) == group.get(b, b) for a, b in wanted]
@@ -65,6 +65,13 @@ def test_lines_that_differ_late_in_a_word_stay(spark):
     assert {r["doc_id"]: r["text"] for r in found} == dict(enumerate(lines))
 
 
+def test_lines_of_rows_that_share_an_id(spark):
+    docs = [(1, "one own line\nshared"), (1, "another line\nshared"), (None, "shared"), (None, "a third line"), (2, "shared")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    assert sorted(r["text"] for r in found) == ["", "a third line", "another line", "one own line", "shared"]
+    assert line_dedup.drop_repeated_lines(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
 def test_twins_among_many_lines_of_one_template(spark):
     rng = np.random.default_rng(5)
     word = lambda: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 9))
