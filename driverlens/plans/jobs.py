@@ -72,7 +72,7 @@ def rank_drivers(
 ) -> RankResult:
     """Features -> four fitted regressions -> importance scores and predictions."""
     features = build_features(raw, panel)
-    run = models.ModelRun.of(features, boosting_rounds)
+    run = models.ModelRun.of(features, boosting_rounds=boosting_rounds)
     imp = materialize(importance(run, spark))
     preds = materialize(run.predictions())
     metrics = linear.regression_scores(models.test_rows(models.predictions_long(preds)), "actual", "predicted", ["model"])
@@ -117,7 +117,7 @@ def publish_stage_tables(spark: SparkSession, raw: RawTables, root: str, boostin
     """Replace panel, features, importance, predictions and top drivers together."""
     panel = build_panel(raw)
     features = build_features(raw, panel)
-    run = models.ModelRun.of(features, boosting_rounds)
+    run = models.ModelRun.of(features, boosting_rounds=boosting_rounds)
     imp = materialize(importance(run, spark))
     preds = run.predictions()
     scores = imp.select("feature", F.col("permutation").alias("score"))

@@ -218,10 +218,11 @@ class ModelRun:
 
     frame: DataFrame
     boosting_rounds: int = BOOSTING["maxIter"]
+    trees: int = FOREST["numTrees"]
 
     @classmethod
-    def of(cls, features: DataFrame, boosting_rounds: int = BOOSTING["maxIter"], split: str = "hash") -> ModelRun:
-        return cls(materialize(modelling_frame(features, split)), boosting_rounds)
+    def of(cls, features: DataFrame, **options: int) -> ModelRun:
+        return cls(materialize(modelling_frame(features)), **options)
 
     @cached_property
     def fits(self) -> dict[str, linear.LinearFit]:
@@ -230,7 +231,7 @@ class ModelRun:
     @cached_property
     def forest(self):
         train = train_rows(self.frame)
-        return None if train.isEmpty() else fit_forest(train)
+        return None if train.isEmpty() else fit_forest(train, trees=self.trees)
 
     @cached_property
     def boosting(self):
