@@ -71,7 +71,7 @@ def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _k_means(points: np.ndarray, k: int, rng: np.random.Generator, rounds: int = 8) -> list[np.ndarray]:
-    centres = points[rng.choice(len(points), k, replace=False)]
+    centres = points[rng.choice(len(points), min(k, len(points)), replace=False)]
     for _ in range(rounds):
         near = _squares(points, centres).argmin(axis=1)
         centres = np.array([points[near == i].mean(axis=0) for i in np.unique(near)])
@@ -162,11 +162,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
 
     index = materialize(rows.withColumn("leaf", leaf("embedding")))
     visits = _calibrated_visits(index, queries, tree, k, recall)
+    held = dict(map(tuple, index.groupBy("leaf").count().collect()))  # the sample bounds the number of leaves
+
+    def visited(query: np.ndarray) -> list[int]:
+        """The leaves to search: as many as calibrated, and more until they hold ``k`` vectors beside the query's own."""
+        leaves, rows = [], 0
+        for leaf in shared.value.best_bins(query):
+            if len(leaves) >= visits and rows > k:
+                break
+            leaves.append(leaf)
+            rows += held.get(leaf, 0)
+        return leaves
 
     @F.arrow_udf("array<int>")
     def bins(embeddings: pa.Array) -> pa.Array:
-        found = [[node for node, _ in zip(shared.value.best_bins(q), range(visits), strict=False)] for q in _matrix(embeddings)] if len(embeddings) else []
-        return pa.array(found, pa.list_(pa.int32()))
+        return pa.array([visited(q) for q in _matrix(embeddings)] if len(embeddings) else [], pa.list_(pa.int32()))
 
     asked, index = _in_blocks(queries.select("query_id", F.explode(bins("query")).alias("leaf")), queries, index)
     block = ["block", "row_part", "query_part"]

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pytest
 
 from driverlens.llm import language, line_dedup, neighbours, url_filter
 from driverlens.llm.components import connected_components
@@ -39,6 +40,25 @@ def test_neighbours_reach_recall(spark):
     assert neighbours.nearest_neighbours(vectors.where("false"), vectors).count() == 0
 
 
+def test_every_query_in_tight_clusters_gets_all_its_neighbours(spark):
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(300, 8)) * 100
+    points = np.repeat(centres, 12, axis=0) + rng.normal(size=(3600, 8)) * 1e-3
+    points = np.vstack([points, rng.normal(size=(9, 8)) * 300])  # and some far from all others
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    queries = vectors.where("vec_id % 20 = 0 or vec_id >= 3600")
+    found = neighbours.nearest_neighbours(vectors, queries).groupBy("query_id").count().collect()
+    assert len(found) == 189 and {r["count"] for r in found} == {10}
+
+
+@pytest.mark.parametrize("vectors", [200_000, 1_000_000])
+def test_trees_for_many_vectors_have_small_leaves(vectors):
+    points = np.random.default_rng(7).normal(size=(20_000, 4))
+    leaf_rows = max(2, neighbours.LEAF_ROWS * len(points) // vectors)
+    sizes = np.bincount(neighbours.KMeansTree(points, leaf_rows).leaf_of(points))
+    assert sizes.sum() == 20_000 and np.median(sizes[sizes > 0]) <= leaf_rows
+
+
 def test_repeated_and_similar_lines_go(spark):
     line = "the quick brown fox jumps over the lazy dog and runs along the river until the evening comes again"
     near = line.replace("evening", "morning")
