@@ -23,8 +23,8 @@ from driverlens.session import discard, materialize
 
 MIN_SIMILARITY = 0.8
 SHINGLE_CHARS = 8
-#: At a similarity of 0.8, two lines share one of 9 buckets of 3 minima with a probability of 0.998.
-BANDS, ROWS = 9, 3
+#: At a similarity of 0.8, two lines share one of 10 buckets of 4 minima with a probability of 0.995.
+BANDS, ROWS = 10, 4
 _FACTORS = np.random.default_rng(8).integers(1 << 63, size=(BANDS * ROWS + ROWS + 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _CHUNK_CHARS = 1 << 20  # characters hashed at once, but for longer lines
 
@@ -81,10 +81,16 @@ def text_lines(docs: DataFrame, *keys: str) -> DataFrame:
 
 
 def shared_buckets(lines: DataFrame) -> DataFrame:
-    """``bucket``, ``line_key`` and the bucket's ``hub``, its smallest key, for buckets of two distinct lines or more."""
-    buckets = materialize(lines.select("line_key", F.explode(buckets_of(F.col("line"))).alias("bucket")).distinct())
-    hubs = buckets.groupBy("bucket").agg(F.min("line_key").alias("hub"), F.max("line_key").alias("last")).where("hub < last").drop("last")
-    shared = materialize(buckets.join(hubs, "bucket"))
+    """``bucket``, ``line_key`` and the bucket's ``hub``, its most frequent line, for buckets of two distinct lines or more.
+
+    Edited copies are often more alike to what they were copied from than to each
+    other, and that line has exact copies too.
+    """
+    buckets = lines.select("line_key", F.explode(buckets_of(F.col("line"))).alias("bucket")).groupBy("bucket", "line_key").agg(F.count("*").alias("n"))
+    buckets = materialize(buckets)
+    line = F.struct("n", "line_key")
+    hubs = buckets.groupBy("bucket").agg(F.min(line).alias("rarest"), F.max(line).alias("hub")).where("rarest <> hub")
+    shared = materialize(buckets.drop("n").join(hubs.select("bucket", F.col("hub.line_key").alias("hub")), "bucket"))
     discard(buckets)
     return shared
 
@@ -111,7 +117,7 @@ def pairs_apart(shared: DataFrame, joined: DataFrame) -> DataFrame:
     members = shared.join(joined.withColumnRenamed("node", "line_key"), "line_key", "left")
     members = members.withColumn("component", F.coalesce("component", "line_key"))
     mixed = members.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
-    members = materialize(members.where("line_key > hub").join(mixed.select("bucket"), "bucket").select("bucket", "line_key", "component"))
+    members = materialize(members.where("line_key <> hub").join(mixed.select("bucket"), "bucket").select("bucket", "line_key", "component"))
     x, y = members.alias("x"), members.alias("y")
     apart = F.expr("x.bucket = y.bucket and x.line_key < y.line_key and x.component <> y.component")
     pairs = materialize(x.join(y, apart).select(F.col("x.line_key").alias("a"), F.col("y.line_key").alias("b")).distinct())
@@ -123,7 +129,8 @@ def similar_lines(lines: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
     """Verified links ``a``, ``b`` between distinct lines (``line_key``, ``line``) that join those of ``min_similarity`` or more."""
     shared = shared_buckets(lines)
     texts = materialize(lines.select("line_key", "line").join(shared.select("line_key").distinct(), "line_key").dropDuplicates(["line_key"]))
-    links = verified(shared.where("line_key > hub").select(F.col("hub").alias("a"), F.col("line_key").alias("b")).distinct(), texts, min_similarity)
+    pair = F.least("hub", "line_key").alias("a"), F.greatest("hub", "line_key").alias("b")
+    links = verified(shared.where("line_key <> hub").select(*pair).distinct(), texts, min_similarity)
     pairs = pairs_apart(shared, connected_components(links))
     links = links.union(verified(pairs, texts, min_similarity))
     for table in (shared, texts, pairs):
