@@ -121,7 +121,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
-        lang, score = zip(*map(shared.value.predict, texts.to_pylist()), strict=True) if len(texts) else ((), ())
+        found = (shared.value.predict(text.as_py()) for text in texts)  # one text in memory at a time
+        lang, score = zip(*found, strict=True) if len(texts) else ((), ())
         return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64())], ["lang", "score"])
 
     found = docs.withColumn("_found", predict("text"))
