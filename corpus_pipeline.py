@@ -17,8 +17,15 @@ from driverlens.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language; fill in the language where it is missing."""
-    found = language.identify(docs, language.train(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    """Drop documents in no language; fill in the language where it is missing.
+
+    Null and empty texts and those without a letter go.  If no document names its
+    language, none can be told from another, and all documents stay.
+    """
+    model = language.train(docs)
+    if not model.families:
+        return docs
+    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
