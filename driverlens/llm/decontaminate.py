@@ -198,5 +198,6 @@ def _search(found: DataFrame, block: TestBlock, shard_bytes: int) -> DataFrame:
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that share no window of words with ``benchmark``; options as in ``find_matches``."""
-    return find_matches(docs, benchmark, **options).where("n_hit = 0").select(*docs.columns)
+    """The rows of ``docs``, unchanged, that share no window of words with ``benchmark``; options as in ``find_matches``."""
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return find_matches(rows, benchmark, **options).where("n_hit = 0").select("row.*")

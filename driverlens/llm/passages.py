@@ -26,6 +26,7 @@ from driverlens.session import discard, materialize
 Symbols = Callable[[str], np.ndarray]
 _BASE = 0x9E3779B97F4A7C15
 _SEGMENT = 1 << 20  # symbols hashed at once, so that a long text needs little memory
+_PLACE_BITS = 31  # no text has more symbols; higher bits of a place tell texts of one doc_id apart
 
 
 @lru_cache(maxsize=1)
@@ -94,28 +95,48 @@ def document_paths(docs: DataFrame, symbols: Symbols, window: int, node_size: in
     def rows(batches):
         for batch in batches:
             held, size = [], 0
-            for number, (text, places) in enumerate(zip(batch["text"].to_pylist(), batch["places"].to_pylist(), strict=True)):
+            columns = (batch[name].to_pylist() for name in ("text", "part", "places"))
+            for number, (text, part, places) in enumerate(zip(*columns, strict=True)):
                 whole = symbols(text)
-                for found in paths(whole, _run_counts(len(whole) - window + 1, places), window, node_size):
-                    held.append((np.full(len(found[0]), number), *found))
-                    size += len(found[0])
+                for node, path, start, stop, n in paths(whole, _run_counts(len(whole) - window + 1, places), window, node_size):
+                    before = part << _PLACE_BITS
+                    held.append((np.full(len(node), number), node, path, start + before, stop + before, n))
+                    size += len(node)
                 if held and (size >= 100_000 or number == len(batch) - 1):
                     numbers, *columns = map(np.concatenate, zip(*held, strict=True))
                     yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(numbers)), *map(pa.array, columns)], ["doc_id", "node", "path", "start", "stop", "n"])
                     held, size = [], 0
 
     id_type = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text", "places").mapInArrow(rows, f"doc_id {id_type}, node bigint, path bigint, start bigint, stop bigint, n bigint")
+    return docs.select("doc_id", "part", "text", "places").mapInArrow(rows, f"doc_id {id_type}, node bigint, path bigint, start bigint, stop bigint, n bigint")
 
 
-def repeated_runs(docs: DataFrame, symbols: Symbols, window: int, node_sizes: tuple[int, ...], only_later: bool) -> DataFrame:
-    """Where runs of ``window`` symbols start that also start elsewhere: ``doc_id`` and its ``starts`` and ``stops``.
+def _with_part(docs: DataFrame) -> DataFrame:
+    """Add ``_part``: 0, or 32 bits of the text's hash where different texts have the row's ``doc_id``."""
+    key = F.xxhash64("text")
+    ids = docs.where("doc_id is not null").groupBy("doc_id").agg((F.min(key) < F.max(key)).alias("_shared"))
+    shared = materialize(ids.where("_shared"))  # written first, so that the join knows how few these are
+    part = F.when(F.col("_shared"), F.shiftrightunsigned(key, 32)).otherwise(F.lit(0).cast("bigint"))
+    return docs.join(shared, "doc_id", "left").withColumn("_part", part).drop("_shared")
+
+
+def _spans_of_texts(places: DataFrame, *others: str) -> DataFrame:
+    """Gather ``start``, ``stop`` and ``others`` by text, counted from its first symbol: ``doc_id``, ``part``, ``places``."""
+    own = [F.col(c).bitwiseAND((1 << _PLACE_BITS) - 1).alias(c) for c in ("start", "stop")]
+    part = F.shiftrightunsigned("start", _PLACE_BITS).alias("part")
+    return places.groupBy("doc_id", part).agg(F.collect_list(F.struct(*own, *others)).alias("places"))
+
+
+def with_repeated_runs(docs: DataFrame, symbols: Symbols, window: int, node_sizes: tuple[int, ...], only_later: bool) -> DataFrame:
+    """Add where runs of ``window`` symbols start that also start elsewhere, as ``_starts`` and ``_stops``.
 
     With ``only_later``, elsewhere means in a document with a smaller ``doc_id``;
     otherwise anywhere else, the same document included.  ``node_sizes`` grow, and
-    runs that are still open after the last are compared one by one.
+    runs that are still open after the last are compared one by one.  Both are null
+    where nothing repeats.
     """
-    texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+    docs = _with_part(docs)
+    texts = docs.select("doc_id", F.col("_part").alias("part"), "text").where("doc_id is not null and text is not null")
     asked = texts.withColumn("places", F.lit(None).cast("array<struct<start: bigint, stop: bigint, n: bigint>>"))
     stands = (F.min("doc_id").alias("first"), F.sum("n").alias("stands"))
     is_repeated = "doc_id > first" if only_later else "stands > 1"
@@ -131,10 +152,11 @@ def repeated_runs(docs: DataFrame, symbols: Symbols, window: int, node_sizes: tu
             branching = materialize(branching.join(branching.groupBy("path").agg(*stands), "path").drop("node", "path"))
             repeated.append(branching.where(is_repeated).select("doc_id", "start", "stop"))
             # One document stands for all that have a path.
-            places = F.collect_list(F.struct("start", "stop", F.col("stands").alias("n"))).alias("places")
-            asked = texts.join(branching.where("doc_id = first").groupBy("doc_id").agg(places), "doc_id")
-    spans = reduce(DataFrame.union, repeated).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return spans.select("doc_id", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
+            known = branching.where("doc_id = first").withColumn("n", F.col("stands"))
+            asked = texts.join(_spans_of_texts(known, "n"), ["doc_id", "part"])
+    spans = _spans_of_texts(reduce(DataFrame.union, repeated))
+    spans = spans.select("doc_id", F.col("part").alias("_part"), F.col("places.start").alias("_starts"), F.col("places.stop").alias("_stops"))
+    return docs.join(spans, ["doc_id", "_part"], "left").drop("_part")
 
 
 def covered(length: int, starts: list[int] | None, stops: list[int] | None, window: int) -> np.ndarray:

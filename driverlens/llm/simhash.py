@@ -66,16 +66,34 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     ``doc_id`` count as one document with several texts; a null ``doc_id`` never
     names a component unless nothing else is in it.
     """
-    marked = materialize(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
+    return _grouped(docs, shingle_words).select("doc_id", "fingerprint", "component_id")
+
+
+def _grouped(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """The result of ``near_duplicates`` with a hash of each row's text, ``text_key``, and its ``component``."""
+    marked = materialize(docs.select("doc_id", F.xxhash64("text").alias("text_key"), fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     prints = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     linked = connected_components(close_pairs(prints)).withColumnRenamed("node", "fingerprint")
     grouped = prints.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = grouped.join(smallest, "component").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = grouped.join(smallest, "component").select("fingerprint", "component", "component_id")
+    return marked.join(named, "fingerprint")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The rows of ``docs`` that stay when only the smallest ``doc_id`` of each component is kept."""
-    dropped = near_duplicates(docs, shingle_words).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each component: that with the smallest ``doc_id``.
+
+    Of several texts with that ``doc_id`` in the component one stays, of rows that
+    repeat a text one too, and a row without ``doc_id`` only if no other has one.
+    A text that shares its ``doc_id`` with a near copy, but isn't one, stays.
+    """
+    row = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_key")
+    rows = _grouped(docs, shingle_words).groupBy("component", "doc_id", "text_key").agg(F.count("*").alias("n"))
+    rows = materialize(rows.withColumn("row", row))
+    first = rows.groupBy("component").agg(F.min("row").alias("first"))
+    # Few rows go or repeat, so these are what the texts are joined with.
+    marked = rows.join(first, "component").where("row <> first or n > 1")
+    marked = materialize(marked.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"), (F.col("row") == F.col("first")).alias("_stays")))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text"))
+    once = docs.join(marked.where("_stays"), same).dropDuplicates(["_id", "_text"])
+    return docs.join(marked, same, "left_anti").union(once.select(*docs.columns))

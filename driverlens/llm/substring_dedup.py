@@ -1,9 +1,7 @@
-"""Substring de-duplication on a de Bruijn graph of words.
+"""Removal of long runs of words that an earlier document has too.
 
-The words of all documents are edges of the graph: each k-mer of 50 leads from one
-stretch of text to the next.  ``passages`` compacts paths that don't branch, takes
-branching ones apart, and keeps every path's source coordinates; here they are
-turned into the words that go.
+``passages`` finds the runs by grouping them under their smallest inner k-mer and
+comparing hashes; here their places are turned into the words that go.
 """
 
 from __future__ import annotations
@@ -14,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driverlens.llm.passages import covered, repeated_runs
+from driverlens.llm.passages import covered, with_repeated_runs
 from driverlens.llm.words import spaced_words
 
 WINDOW_WORDS = 50
@@ -31,7 +29,7 @@ def drop_repeated_runs(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
     ``text`` keeps the other words, joined by one space; ``n_words`` and
     ``n_removed`` are added.  A null text has no words and becomes empty, and a text
     shorter than a run keeps all its words.  Rows without ``doc_id`` take no part and
-    keep theirs; rows that share one count as one document.  Other columns stay,
+    keep theirs; texts that share one aren't earlier than each other.  Other columns stay,
     except earlier ones named like the added ones.
     """
 
@@ -46,6 +44,6 @@ def drop_repeated_runs(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
         return pa.array(rows, pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()}))
 
     docs = docs.drop("n_words", "n_removed")
-    found = docs.join(repeated_runs(docs, word_symbols, window, (window // 2,), only_later=True), "doc_id", "left")
-    found = found.withColumn("_kept", keep("text", "starts", "stops"))
+    found = with_repeated_runs(docs, word_symbols, window, (window // 2,), only_later=True)
+    found = found.withColumn("_kept", keep("text", "_starts", "_stops"))
     return found.select(*(c for c in docs.columns if c != "text"), "_kept.*")

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driverlens.llm.passages import covered, repeated_runs
+from driverlens.llm.passages import covered, with_repeated_runs
 
 WINDOW_BYTES = 200
 _BYTE_SYMBOLS = np.random.default_rng(200).integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -38,5 +38,5 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_BYTES) -> DataF
         return pa.array(rows, pa.struct({"kept": pa.binary(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64()}))
 
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    found = docs.join(repeated_runs(docs, byte_symbols, window, (window // 2, window * 7 // 8), only_later=False), "doc_id", "left")
-    return found.withColumn("_kept", keep("text", "starts", "stops")).select(*docs.columns, "_kept.*")
+    found = with_repeated_runs(docs, byte_symbols, window, (window // 2, window * 7 // 8), only_later=False)
+    return found.withColumn("_kept", keep("text", "_starts", "_stops")).select(*docs.columns, "_kept.*")
