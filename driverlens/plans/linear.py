@@ -51,30 +51,51 @@ class LinearFit:
         return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
-def second_moments(df: DataFrame, features: Sequence[str], target: str) -> dict:
-    """Count, means and population (co)variances of features and target over complete rows.
+def sums_of_products(df: DataFrame, features: Sequence[str], target: str, group: Column) -> dict[int, np.ndarray]:
+    """For each value of ``group`` (an int), the sums of products of features, target and a leading 1 over complete rows.
 
     Each task multiplies its rows as blocks of a matrix that has a column of ones, so
     one product holds the count, the sums and the sums of products.  The small
-    products are added up by place.  Inputs are expected on a standardised scale,
-    where the cancellation in ``E[xy] - E[x]E[y]`` is harmless.
+    products are added up by place, and products of groups by whoever needs several.
+    The driver gets one matrix for each group, so groups must be few, like years.
     """
     cols = [*features, target]
     size = len(cols) + 1
 
     def products(batches):
-        total = np.zeros((size, size))
+        totals = {}
         for batch in batches:
-            block = np.column_stack([np.ones(len(batch)), *(c.to_numpy(zero_copy_only=False) for c in batch.columns)])
-            total += block.T @ block
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size * size)), pa.array(total.ravel())], ["place", "value"])
-
-    rows = df.na.drop(subset=cols).select(*(F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(cols)))
-    found = rows.mapInArrow(products, "place bigint, value double").groupBy("place").agg(F.sum("value").alias("value")).collect()
-    sums = np.zeros(size * size)
-    sums[[r["place"] for r in found]] = [r["value"] for r in found]
-    sums = sums.reshape(size, size)
-    n = int(sums[0, 0])
+            groups, *columns = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            block = np.column_stack([np.ones(len(batch)), *columns])
+            for g in np.unique(groups).tolist():
+                own = block[groups == g]
+                totals[g] = totals.get(g, 0) + own.T @ own
+        for g, total in totals.items():
+            places = np.arange(size * size)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(size * size, g, np.int32)), pa.array(places), pa.array(total.ravel())], ["group", "place", "value"])
+
+    values = (F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(cols))
+    rows = df.na.drop(subset=cols).select(group.cast("int").alias("group"), *values).where("group is not null")
+    found = rows.mapInArrow(products, "group int, place bigint, value double").groupBy("group", "place").agg(F.sum("value").alias("value"))
+    sums = {}
+    for r in found.collect():
+        sums.setdefault(r["group"], np.zeros(size * size))[r["place"]] = r["value"]
+    return {g: total.reshape(size, size) for g, total in sorted(sums.items())}
+
+
+def second_moments(df: DataFrame, features: Sequence[str], target: str) -> dict:
+    """Count, means and population (co)variances of features and target over complete rows."""
+    size = len(features) + 2
+    return moments_of(sums_of_products(df, features, target, F.lit(0)).get(0, np.zeros((size, size))))
+
+
+def moments_of(sums: np.ndarray) -> dict:
+    """Count, means and population (co)variances from sums of products.
+
+    Inputs are expected on a standardised scale, where the cancellation in
+    ``E[xy] - E[x]E[y]`` is harmless.
+    """
+    n = int(round(sums[0, 0]))
     means = sums[0, 1:] / max(n, 1)
     return {"n": n, "means": means, "cov": sums[1:, 1:] / max(n, 1) - np.outer(means, means)}
 
@@ -106,14 +127,19 @@ def fit_least_squares(df: DataFrame, features: Sequence[str], target: str, alpha
 
 def regression_scores(scored: DataFrame, actual: str, predicted: str, groups: Sequence[str] = ()) -> DataFrame:
     """``n``, R-squared (null when n = 0 or the target is constant) and RMSE."""
+    return scored.groupBy(*groups).agg(*score_columns(actual, predicted))
+
+
+def score_columns(actual: str, predicted: str) -> list[Column]:
+    """The aggregates of ``regression_scores``."""
     a, p = F.col(actual), F.col(predicted)
     both = a.isNotNull() & p.isNotNull()
     err = F.when(both, a - p)
     sse = F.sum(err * err)
     sst = F.count(err) * F.var_pop(F.when(both, a))
     target_varies = varies(F.when(both, a))
-    return scored.groupBy(*groups).agg(
+    return [
         F.count(err).alias("n"),
         F.when(target_varies, 1 - sse / sst).alias("r2"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
-    )
+    ]

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driverlens.functions.calendar import month_start
+from driverlens.operators.latest import newest_landing
 from driverlens.operators.windows import fill_gaps, forward_fill
 from driverlens.plans import series
 from driverlens.session import materialize
 from driverlens.sources import events as ev
+from driverlens.sources import gas, grid
 from driverlens.sources import indicators as ind
 from driverlens.sources import solar as sol
 
@@ -65,6 +67,27 @@ def collect_panel(gas_lines: DataFrame, grid_lines: DataFrame, indicator_rows: D
     )
 
 
+def panel_sources(gas_lines: DataFrame, grid_lines: DataFrame, indicator_rows: DataFrame, site: str = "gmean") -> DataFrame:
+    """For each row of the merged panel, the landed lines and the years that its values come from."""
+    target = materialize(series.regional_target_from_parsed(grid.parse_grid_lines(grid_lines), ["line_id", "file", "landed_at"]))
+    lines = gas.parse_gas_lines(gas_lines.where(F.col("site") == site), dedupe=False)
+    lines = newest_landing(lines, series.GAS_SERIES, series.PERIOD, ["value", "line_id"]).where("value is not null")
+    names = {g: f"{g}_line_id" for g in series.GAS_COLUMNS}
+    ids = (F.max(F.when(F.col("gas") == g, F.col("line_id"))).alias(name) for g, name in names.items())
+    known = F.col("gas").isin(*names)
+    gases = lines.where(known).groupBy(*series.PERIOD).agg(*ids, F.max("landed_at").alias("gas_landed_at")).where("co2_line_id is not null")
+
+    origin = {"co2_emissions_Gt": "emissions_year", "land_use_Gt": "land_use_year"}
+    years = target.select("year").distinct().join(ind.world_indicators(indicator_rows), "year", "left")
+    years = years.select("year", *(F.when(F.col(c).isNotNull(), F.col("year")).alias(name) for c, name in origin.items()))
+    years = forward_fill(years, list(origin.values()), [], ["year"])
+    rows = target.where("temp_anomaly_C is not null").join(gases, series.PERIOD).join(years, "year")
+    return rows.select(
+        *series.PERIOD, "region", F.col("line_id").alias("target_line_id"), F.col("file").alias("target_file"), *names.values(),
+        *origin.values(), F.greatest("landed_at", "gas_landed_at").alias("newest_landed_at"),
+    )
+
+
 def ensure_columns(panel: DataFrame) -> DataFrame:
     """Check the required columns and add missing optional measures as nulls."""
     missing = [c for c in REQUIRED if c not in panel.columns]

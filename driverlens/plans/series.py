@@ -7,6 +7,8 @@ and run over one row per period, which the calendar bounds.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,13 +20,17 @@ from driverlens.operators.windows import (
     growth_expr,
     rolling_mean_expr,
 )
+from driverlens.session import materialize
 from driverlens.sources import gas, grid
 
 GAS_SERIES = ["site", "gas"]
 PERIOD = ["year", "month"]
+LANDING = ["landed_at", "file"]
 CURRENT_COLUMNS = ["site", "gas", "year", "month", "date", "value", "landed_at"]
 # Output column of each gas in the aligned table.
 GAS_COLUMNS = {"co2": "co2_ppm", "ch4": "ch4_ppb", "n2o": "n2o_ppb"}
+CELL_NAME = r"\Acell_([0-9]+(?:\.[0-9]+)?)([NS])_[0-9]+(?:\.[0-9]+)?[EW]\z"
+NEGLIGIBLE = 1e-9  # degrees; smaller results are rounding errors
 SOURCE_PREFERENCE = ["primary", "fallback"]  # grid sources, preferred first
 
 
@@ -53,10 +59,14 @@ def align_gas_series(current: DataFrame) -> DataFrame:
     )
 
 
-def regional_target_from_parsed(cells: DataFrame) -> DataFrame:
-    """Newest landing per (region, source); the primary source when it has rows, else the fallback."""
+def regional_target_from_parsed(cells: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
+    """Newest landing per (region, source); the primary source when it has rows, else the fallback.
+
+    ``origin`` names columns that tell where a value comes from, such as ``line_id``.
+    """
     cells = cells.filter(F.col("source").isin(*SOURCE_PREFERENCE))
-    newest = newest_landing(cells, ["region", "source"], PERIOD, ["temp_anomaly_C"])
+    extra = [c for c in origin if c not in LANDING]
+    newest = newest_landing(cells, ["region", "source"], PERIOD, ["temp_anomaly_C", *extra])
     rank = F.array_position(F.array(*[F.lit(s) for s in SOURCE_PREFERENCE]), F.col("source"))
     preferred = F.min(rank).over(Window.partitionBy("region"))
     return (
@@ -64,7 +74,7 @@ def regional_target_from_parsed(cells: DataFrame) -> DataFrame:
         .withColumn("_preferred", preferred)
         .filter(F.col("_rank") == F.col("_preferred"))
         .withColumn("date", month_start("year", "month"))
-        .select("region", *PERIOD, "date", "temp_anomaly_C", "source")
+        .select("region", *PERIOD, "date", "temp_anomaly_C", "source", *origin)
     )
 
 
@@ -122,6 +132,54 @@ def regional_smoothing(target: DataFrame) -> DataFrame:
     )
 
 
+def hemisphere_means(target: DataFrame) -> DataFrame:
+    """Area-weighted monthly means of the grid cells of each hemisphere and the globe, beside the published series.
+
+    A cell's area shrinks with the cosine of its latitude, which its name gives.
+    Cells and published series are summed up in the same pass.
+    """
+    latitude = F.regexp_extract("region", CELL_NAME, 1).try_cast("double")
+    half = F.regexp_extract("region", CELL_NAME, 2)
+    is_cell = F.coalesce(latitude <= 90, F.lit(False))
+    areas = F.when(is_cell, F.array(F.when(half == "N", "NH").otherwise("SH"), F.lit("Global"))).when(F.col("region").isin("NH", "SH", "Global"), F.array("region"))
+    value = F.col("temp_anomaly_C")
+    weight = F.when(is_cell, F.cos(F.radians(latitude)))
+    rows = target.select(*PERIOD, F.explode(areas).alias("area"), weight.alias("weight"), value)
+    published = F.max(F.when(F.col("weight").isNull(), value))
+    means = rows.groupBy("area", *PERIOD).agg(
+        F.count("weight").alias("cells"), (F.sum(F.col("weight") * value) / F.sum("weight")).alias("cells_C"), published.alias("published_C")
+    )
+    plain = lambda x: F.when(F.abs(x) < NEGLIGIBLE, 0.0).otherwise(x)
+    return means.where("cells > 0").select(
+        "area", *PERIOD, month_start("year", "month").alias("date"), "cells",
+        plain(F.col("cells_C")).alias("cells_C"), plain(F.col("published_C")).alias("published_C"),
+        plain(F.col("cells_C") - F.col("published_C")).alias("difference_C"),
+    )
+
+
+def gas_series_history(lines: DataFrame) -> DataFrame:
+    """Every value that a month of a site's gas series had, with the time from and to which it was the current one.
+
+    A landing replaces its whole series, so a month it lacks is dropped.  Landings are
+    numbered within their series, which takes one row for each; the months are then
+    compared with the landing before, each month on its own.
+    """
+    parsed = gas.parse_gas_lines(lines, dedupe=False)
+    last_line = F.max(F.struct("line_no", "value"))["value"]
+    months = materialize(parsed.groupBy(*GAS_SERIES, *LANDING, *PERIOD).agg(last_line.alias("value")))
+    in_time = Window.partitionBy(*GAS_SERIES).orderBy("landed_at")
+    landings = months.groupBy(*GAS_SERIES, "landed_at").agg(F.max("file").alias("file"))
+    landings = landings.withColumns({"number": F.row_number().over(in_time), "replaced_at": F.lead("landed_at").over(in_time)})
+
+    month = Window.partitionBy(*GAS_SERIES, *PERIOD).orderBy("number")
+    goes_on = (F.lag("number").over(month) == F.col("number") - 1) & F.lag("value").over(month).eqNullSafe(F.col("value"))
+    shown = months.join(landings, [*GAS_SERIES, *LANDING]).withColumn("starts", ~F.coalesce(goes_on, F.lit(False)))
+    spans = shown.withColumn("span", F.count_if("starts").over(month)).groupBy(*GAS_SERIES, *PERIOD, "span")
+    return spans.agg(
+        F.max("value").alias("value"), F.min("landed_at").alias("valid_from"), F.max_by("replaced_at", "number").alias("valid_to")
+    ).drop("span")
+
+
 def landing_inventory(lines: DataFrame) -> DataFrame:
     """Each landed file with its line counts by kind, parsed span and whether it is current."""
     classified = gas.classify_gas_lines(lines).dropDuplicates(["line_id"])

@@ -27,6 +27,8 @@ DEPENDS: dict[str, list[str]] = {
     "current_gas_series": ["parse_gas_lines"],
     "align_gas_series": ["current_gas_series"],
     "regional_target": ["parse_grid_lines"],
+    "gas_series_history": ["parse_gas_lines"],
+    "hemisphere_means": ["regional_target"],
     "landing_inventory": ["parse_gas_lines", "quarantine_gas_lines", "current_gas_series"],
     "site_forward_fill": ["current_gas_series"],
     "site_fill_gaps": ["current_gas_series"],

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from driverlens.catalog import TARGET
 from driverlens.plans import diagnostics as diag
 from driverlens.plans import features as feat
-from driverlens.plans import changes, jobs, models
+from driverlens.plans import causality, changes, jobs, models
 from driverlens.plans import panel as pnl
-from driverlens.plans import series, stored
+from driverlens.plans import series, stored, yearly
 from driverlens.plans.linear import regression_scores
 from driverlens.session import materialize, output_root, work_path
 from driverlens.sources import events, gas, grid, indicators, solar
@@ -117,6 +117,14 @@ def regional_smoothing(spark, tables_dir):
     return series.regional_smoothing(regional_target(spark, tables_dir))
 
 
+def hemisphere_means(spark, tables_dir):
+    return series.hemisphere_means(regional_target(spark, tables_dir))
+
+
+def gas_series_history(spark, tables_dir):
+    return series.gas_series_history(_t(spark, tables_dir, "gas_lines"))
+
+
 def landing_inventory(spark, tables_dir):
     return series.landing_inventory(_t(spark, tables_dir, "gas_lines"))
 
@@ -158,6 +166,10 @@ def collect_panel(spark, tables_dir):
     return panel
 
 
+def trace_panel_sources(spark, tables_dir):
+    return pnl.panel_sources(*(_t(spark, tables_dir, name) for name in ("gas_lines", "grid_lines", "indicator_rows")))
+
+
 def panel_null_profile(spark, tables_dir):
     return pnl.panel_null_profile(collect_panel(spark, tables_dir))
 
@@ -273,6 +285,19 @@ def approx_residual_quartiles(spark, tables_dir):
     return diag.approx_residual_quartiles(_test_long(spark, tables_dir))
 
 
+def backtest_by_year(spark, tables_dir):
+    return yearly.backtest(_frame(spark, tables_dir))
+
+
+def driver_weight_stability(spark, tables_dir):
+    return yearly.weight_stability(_frame(spark, tables_dir))
+
+
+def attribute_warming(spark, tables_dir):
+    frame = _frame(spark, tables_dir)
+    return yearly.contributions(frame, models.fit_linear_models(frame)["pred_ridge_regression"])
+
+
 # ---------------------------------------------------------------- correlation diagnostics
 
 
@@ -479,6 +504,11 @@ def engineer_stored_panels(spark, tables_dir):
     return _keep(spark, tables_dir, "stored_panel_features", features)
 
 
+def driver_causality_tests(spark, tables_dir):
+    panels = _t(spark, tables_dir, "stored_panels")
+    return causality.causality_tests(panels.select("panel_id"), engineer_stored_panels(spark, tables_dir))
+
+
 def model_stored_panels(spark, tables_dir):
     panels, eruptions = _t(spark, tables_dir, "stored_panels"), _t(spark, tables_dir, "eruption_calendar")
     return stored.model_panels(panels, eruptions, lambda table, name: _keep(spark, tables_dir, name, table))

@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from driverlens.catalog import FEATURES, TARGET
+from driverlens.catalog import CATEGORY, FEATURES, TARGET
 from driverlens.plans import diagnostics as diag
-from driverlens.plans import jobs, models
+from driverlens.plans import jobs, models, yearly
 from driverlens.plans import panel as pnl
 from driverlens.sources import indicators
 
@@ -58,6 +58,52 @@ def test_linear_fits_rankings_and_scores(run, spark):
     assert long.count() == 4 * 240
 
 
+def ridge(rows):
+    """Intercept and coefficients of a ridge fit with penalty 1 on the rows of a pandas frame."""
+    x, y = rows[[models.Z + f for f in FEATURES]].to_numpy(), rows[TARGET].to_numpy()
+    c = x - x.mean(0)
+    b = np.linalg.solve(c.T @ c + np.eye(len(FEATURES)), c.T @ (y - y.mean()))
+    return y.mean() - x.mean(0) @ b, b
+
+
+def test_backtest_knows_earlier_years_only(run):
+    frame = run.frame.toPandas()
+    found = {r["year"]: r for r in yearly.backtest(run.frame).collect()}
+    assert sorted(found) == list(range(2001, 2010))
+    for year, row in found.items():
+        own, (b0, b) = frame[frame["year"] == year], ridge(frame[frame["year"] < year])
+        error = own[TARGET] - b0 - own[[models.Z + f for f in FEATURES]].to_numpy() @ b
+        assert (row["n_train"], row["n_test"]) == (24 * (year - 2000), 24)
+        assert row["rmse"] == pytest.approx(np.sqrt((error**2).mean())) and row["mean_error"] == pytest.approx(error.mean())
+        assert row["r2"] == pytest.approx(1 - (error**2).sum() / ((own[TARGET] - own[TARGET].mean()) ** 2).sum())
+
+
+def test_weights_without_one_year(run):
+    # One year is made to say the opposite of the others.
+    odd = run.frame.withColumn(TARGET, F.when(F.col("year") == 2004, -F.col(TARGET)).otherwise(F.col(TARGET)))
+    frame, found = odd.toPandas(), {r["feature"]: r for r in yearly.weight_stability(odd).collect()}
+    without = np.array([ridge(frame[frame["year"] != year])[1] for year in range(2000, 2010)])
+    for i, (feature, whole) in enumerate(zip(FEATURES, ridge(frame)[1], strict=True)):
+        row, b = found[feature], without[:, i]
+        error = np.sqrt(0.9 * ((b - b.mean()) ** 2).sum())
+        assert [row[c] for c in ("coefficient", "std_error", "lowest", "highest")] == pytest.approx([whole, error, b.min(), b.max()])
+        assert row["decisive_year"] == 2000 + np.abs(b - whole).argmax()
+    assert found["ch4_ppb"]["decisive_year"] == 2004
+    one = yearly.weight_stability(odd.where("year = 2004")).collect()
+    assert len(one) == 21 and all(r["coefficient"] is not None and r["std_error"] is r["decisive_year"] is None for r in one)
+
+
+def test_contributions_add_up_to_the_mean_prediction(run):
+    one_region, fit = run.frame.where("region = 'a'"), run.fits["pred_ridge_regression"]
+    found = yearly.contributions(one_region, fit).toPandas()
+    assert len(found) == 50 and set(found["category"]) == set(CATEGORY.values()) and set(found["dates"]) == {12}
+    predicted = one_region.groupBy("year").agg(F.avg(fit.prediction(models.Z)).alias("p")).toPandas().set_index("year")["p"]
+    assert np.allclose(found.groupby("year")["contribution_C"].sum() + fit.intercept, predicted.sort_index())
+    first = found[found["year"] == 2000].set_index("category")["contribution_C"]
+    assert np.allclose(found["change_C"], found["contribution_C"] - found["category"].map(first))
+    assert (found.loc[found["year"] == 2000, "change_C"] == 0).all()
+
+
 def test_importance_table_puts_all_rankings_side_by_side(run, spark):
     rows = jobs.importance(run, spark).collect()
     assert [r["feature"] for r in rows][0] == "ch4_ppb" and {r["feature"] for r in rows} == set(FEATURES)
@@ -70,6 +116,8 @@ def test_importance_table_puts_all_rankings_side_by_side(run, spark):
 def test_a_run_without_rows(run, spark):
     empty = models.ModelRun(run.frame.limit(0))
     assert empty.forest is None and empty.boosting is None and empty.predictions().columns == run.predictions().columns
+    assert yearly.backtest(empty.frame).isEmpty() and yearly.weight_stability(empty.frame).isEmpty()
+    assert yearly.contributions(empty.frame, empty.fits["pred_ridge_regression"]).isEmpty()
     assert jobs.importance(empty, spark).where("permutation is not null or random_forest is not null").isEmpty()
 
 
