@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from driverlens.operators.stats import (
     pair_count,
 )
 from driverlens.operators.latest import keep_first
+from driverlens.operators.scans import BLOCK_ROWS, with_neighbours
 from driverlens.operators.windows import rolling_mean_expr
 from driverlens.session import materialize
 
@@ -249,36 +252,63 @@ def global_rows(features: DataFrame, region: str = GLOBAL) -> DataFrame:
 # ---------------------------------------------------------------- lagged correlation
 
 
-def lagged_correlations(features: DataFrame, drivers: Sequence[str], keys: Sequence[str] = ("region",), lags: Sequence[int] = LAGS, min_pairs: int = MIN_LAG_PAIRS, target: str = TARGET) -> DataFrame:
-    """``corr(target[t + lag], driver[t])`` per series, positions counted in rows.
-
-    One window pass shifts the target by every lag; each row then stands for
-    its lags, and one aggregation per (series, lag) holds the moments of every
-    driver.  Partial aggregation combines the lag rows map-side.
+_MOMENTS = "n bigint, x_mean double, y_mean double, xx double, yy double, xy double, x_low double, x_high double, y_low double, y_high double"
+
+
+def lag_moments(rows: pd.DataFrame, drivers: Sequence[str], lags: Sequence[int], target: str = TARGET) -> pd.DataFrame:
+    """The moments of each driver with the target ``lag`` rows later, over the rows that a block owns."""
+    rows = rows.sort_values("position")
+    own, reach = np.flatnonzero(~rows["borrowed"].to_numpy(bool)), max(map(abs, lags))
+    later = np.pad(rows[target].to_numpy(float), reach, constant_values=np.nan)
+    y_all = later[own[:, None] + reach + np.asarray(lags)]
+    found = []
+    for driver in drivers:
+        x_all = rows[driver].to_numpy(float)[own, None]
+        both = ~np.isnan(x_all) & ~np.isnan(y_all)
+        n = both.sum(0)
+        x_mean, y_mean = (np.where(both, v, 0).sum(0) / np.maximum(n, 1) for v in (x_all, y_all))
+        x, y = np.where(both, x_all - x_mean, 0), np.where(both, y_all - y_mean, 0)
+        ends = [f(np.where(both, v, fill), axis=0, initial=fill) for v in (x_all, y_all) for f, fill in ((np.min, np.inf), (np.max, -np.inf))]
+        found.append(pd.DataFrame(dict(zip(
+            ["feature", "lag", "n", "x_mean", "y_mean", "xx", "yy", "xy", "x_low", "x_high", "y_low", "y_high"],
+            [driver, lags, n, x_mean, y_mean, (x * x).sum(0), (y * y).sum(0), (x * y).sum(0), *ends], strict=True,
+        ))))
+    return pd.concat(found)
+
+
+def lagged_correlations(
+    features: DataFrame, drivers: Sequence[str], keys: Sequence[str] = ("region",), lags: Sequence[int] = LAGS,
+    min_pairs: int = MIN_LAG_PAIRS, target: str = TARGET, block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """``corr(target[t + lag], driver[t])`` per series, positions counted in rows; NaN counts as null.
+
+    A series is cut into blocks that borrow the rows a lag reaches from their
+    neighbours.  Each block gives the moments of all its lags at once, and these few
+    rows are merged, so a series of any length uses many tasks and no row is copied per lag.
     """
     keys = list(keys)
+    names = "".join(f"{k} {features.schema[k].dataType.simpleString()}, " for k in keys)
     if not drivers:
-        return features.sparkSession.createDataFrame([], ", ".join([f"{k} string" for k in keys] + ["feature string", "lag int", "corr double", "n bigint"]))
-    w = Window.partitionBy(*keys).orderBy("date")
-    leads = features.select(
-        *keys, *[F.col(d).cast("double").alias(d) for d in drivers],
-        *[F.lead(target, lag).over(w).alias(f"_y{i}") for i, lag in enumerate(lags)],
-    )
-    shifted = leads.select(
-        *keys, *drivers,
-        F.explode(F.array(*[F.struct(F.lit(lag).alias("lag"), F.col(f"_y{i}").alias("_y")) for i, lag in enumerate(lags)])).alias("_l"),
-    ).select(*keys, *drivers, "_l.lag", "_l._y")
-    structs = [
-        F.struct(
-            F.lit(d).alias("feature"),
-            guarded_corr("_y", d, min_pairs).alias("corr"),
-            pair_count("_y", d).alias("n"),
-        ).alias(f"_{i}")
-        for i, d in enumerate(drivers)
-    ]
-    per_lag = shifted.groupBy(*keys, "lag").agg(*structs)
-    out = _explode_structs(per_lag, [*keys, "lag"], [f"_{i}" for i in range(len(drivers))])
-    return out.select(*keys, "feature", F.col("lag").cast("int"), "corr", "n")
+        return features.sparkSession.createDataFrame([], f"{names}feature string, lag int, corr double, n bigint")
+    rows = features.select(*keys, "date", *(F.col(c).cast("double").alias(c) for c in (target, *drivers)))
+    blocks = with_neighbours(rows, keys, ["date"], max(map(abs, lags)), block_rows).groupBy(*keys, "block")
+
+    def moments(block: pd.DataFrame) -> pd.DataFrame:
+        found = lag_moments(block, drivers, lags, target)
+        for k in keys:
+            found[k] = block[k].iloc[0]
+        return found
+
+    found = blocks.applyInPandas(moments, f"{names}feature string, lag int, {_MOMENTS}")
+    one = [*keys, "feature", "lag"]
+    along = Window.partitionBy(*one)
+    mean = lambda side: F.try_divide(F.sum(F.col("n") * F.col(side)).over(along), F.sum("n").over(along))
+    apart = found.withColumns({"dx": F.col("x_mean") - mean("x_mean"), "dy": F.col("y_mean") - mean("y_mean")})
+    merged = lambda inner, a, b: F.sum(F.col(inner) + F.col("n") * F.col(a) * F.col(b))
+    corr = merged("xy", "dx", "dy") / F.sqrt(merged("xx", "dx", "dx") * merged("yy", "dy", "dy"))
+    varied = (F.min("x_low") < F.max("x_high")) & (F.min("y_low") < F.max("y_high"))
+    n = F.sum("n")
+    return apart.groupBy(*one).agg(F.when((n >= min_pairs) & varied, corr).alias("corr"), n.alias("n"))
 
 
 # ---------------------------------------------------------------- chart series
