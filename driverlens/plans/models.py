@@ -8,18 +8,22 @@ estimators fitted on the cached training rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driverlens.catalog import CATEGORY, FEATURES, MODELS, TARGET
+from driverlens.operators.stats import varies
 from driverlens.plans import features as feat
 from driverlens.plans import linear
+from driverlens.plans.trees import Trees
 from driverlens.session import materialize
 
 Z = "z_"
@@ -154,27 +158,47 @@ def donor_pairs(rows: DataFrame, values: Sequence[str], repeats: int, seed: int
     return own.join(_positions(donors).select("rep", "_pos", "donor"), ["rep", "_pos"]).drop("_pos")
 
 
+def _shuffled_errors(pairs: DataFrame, trees: Trees, zcols: Sequence[str]) -> DataFrame:
+    """Squared error per repeat with each feature ``f`` taken from the donor, and with none as ``f`` -1."""
+    splitting = [trees.splitting_on(f) for f in range(len(zcols))]
+
+    def errors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            actual, rep = batch[TARGET].to_numpy(float), batch["rep"].to_numpy()
+            own, donors = batch[list(zcols)].to_numpy(float), np.array(batch["donor"].tolist(), float)
+            shares = trees.shares(own)
+            predicted = {-1: shares.sum(1)}
+            for f, used in enumerate(splitting):
+                swapped = own.copy()
+                swapped[:, f] = donors[:, f]
+                predicted[f] = predicted[-1] - shares[:, used].sum(1) + trees.shares(swapped, used).sum(1)
+            for f, guess in predicted.items():
+                sums = pd.Series((actual - guess) ** 2).groupby(rep).sum()
+                yield pd.DataFrame({"rep": sums.index, "f": f, "sse": sums.to_numpy()})
+
+    parts = pairs.select("rep", TARGET, *zcols, "donor").mapInPandas(errors, "rep int, f int, sse double")
+    return parts.groupBy("rep", "f").agg(F.sum("sse").alias("sse"))
+
+
 def permutation_importance(model, test: DataFrame, repeats: int = PERMUTATION_REPEATS, seed: int = SEED) -> DataFrame:
     """Drop in test R-squared when one feature's values are shuffled among the test rows.
 
-    Each repeat pairs every row with a random donor row.  Only then are rows
-    multiplied by feature, each copy taking one value from the donor, so the
-    shuffle carries a copy per repeat and not per feature.  Without a model or test
-    rows the result is empty.
+    Each repeat pairs every row with a random donor row.  A row is scored once by all
+    trees; for each feature, only the trees that split on it are scored again with the
+    donor's value.  Without a model or test rows the result is empty.
     """
-    nothing = test.sparkSession.createDataFrame([], "feature string, permutation double, permutation_std double")
+    spark = test.sparkSession
+    nothing = spark.createDataFrame([], "feature string, permutation double, permutation_std double")
     if model is None:
         return nothing
-    pred = model.getOrDefault("predictionCol")
     zcols = [Z + f for f in FEATURES]
-    rows = test.select(*KEY, TARGET, *zcols)
-    base = linear.regression_scores(model.transform(assembled(rows)), TARGET, pred).first()
-    if not base["n"]:
+    rows = test.select(*KEY, F.col(TARGET).cast("double").alias(TARGET), *zcols)
+    spread = rows.agg(F.count(TARGET).alias("n"), F.when(varies(F.col(TARGET)), F.count(TARGET) * F.var_pop(TARGET)).alias("sst")).first()
+    if not spread["n"]:
         return nothing
-    swapped = donor_pairs(rows, zcols, repeats, seed).withColumn("f", F.explode(F.sequence(F.lit(0), F.lit(len(zcols) - 1))))
-    swapped = swapped.withColumns({c: F.when(F.col("f") == i, F.col("donor")[i]).otherwise(F.col(c)) for i, c in enumerate(zcols)}).drop("donor")
-    r2 = linear.regression_scores(model.transform(assembled(swapped)), TARGET, pred, ["f", "rep"])
-    drops = r2.withColumn("drop", F.lit(base["r2"]) - F.col("r2"))
+    sums = _shuffled_errors(donor_pairs(rows, zcols, repeats, seed), Trees.of(spark, model), zcols)
+    unshuffled = F.max(F.when(F.col("f") == -1, F.col("sse"))).over(Window.partitionBy("rep"))
+    drops = sums.withColumn("drop", (F.col("sse") - unshuffled) / F.lit(spread["sst"])).where("f >= 0")
     names = F.element_at(F.array(*[F.lit(f) for f in FEATURES]), F.col("f") + 1)
     return drops.groupBy("f").agg(F.avg("drop").alias("permutation"), F.stddev_pop("drop").alias("permutation_std")).select(
         names.alias("feature"), "permutation", "permutation_std"

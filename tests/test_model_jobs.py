@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from driverlens.catalog import CATEGORY, FEATURES, TARGET
 from driverlens.plans import diagnostics as diag
-from driverlens.plans import jobs, models, yearly
+from driverlens.plans import jobs, linear, models, yearly
 from driverlens.plans import panel as pnl
 from driverlens.sources import indicators
 
@@ -166,3 +166,20 @@ def test_optional_measures_may_lack_and_others_not(spark):
 )
 def test_measures_are_found_by_name(columns, found):
     assert tuple(indicators.resolve_indicator_names(columns).values()) == found
+
+
+@pytest.mark.parametrize("ensemble", ["boosting", "forest"])
+def test_trees_scored_one_by_one_give_the_scores_of_whole_ensembles(run, spark, ensemble):
+    model, test = getattr(run, ensemble), models.test_rows(run.frame)
+    found = {r["feature"]: r for r in models.permutation_importance(model, test, repeats=2).collect()}
+    assert len(found) == len(FEATURES)
+    zcols, predicted = [models.Z + f for f in FEATURES], model.getOrDefault("predictionCol")
+    pairs = models.donor_pairs(test.select(*models.KEY, TARGET, *zcols), zcols, 2)
+    score = lambda rows: {r["rep"]: r["r2"] for r in linear.regression_scores(model.transform(models.assembled(rows)), TARGET, predicted, ["rep"]).collect()}
+    whole = score(pairs)
+    for i, f in enumerate(FEATURES):
+        if f in ("ch4_ppb", "month_sin", "co2_ppm"):
+            shuffled = score(pairs.withColumn(zcols[i], F.col("donor")[i]))
+            drops = [whole[rep] - shuffled[rep] for rep in (1, 2)]
+            assert found[f]["permutation"] == pytest.approx(np.mean(drops), abs=1e-9)
+            assert found[f]["permutation_std"] == pytest.approx(np.std(drops), abs=1e-9)
