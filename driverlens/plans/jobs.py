@@ -7,12 +7,14 @@ model fits run as Spark jobs and only coefficients and trees reach the driver.
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driverlens.catalog import FEATURES, TARGET
+from driverlens.plans import changes
 from driverlens.plans import diagnostics as diag
 from driverlens.plans import features as feat
 from driverlens.plans import linear, models
@@ -34,6 +36,11 @@ class RawTables:
     def load(cls, spark: SparkSession, tables_dir: str) -> "RawTables":
         return cls(*(read_table(spark, tables_dir, n) for n in ("gas_lines", "grid_lines", "indicator_rows", "solar_monthly", "eruption_calendar")))
 
+    def landed_before(self, time: str) -> "RawTables":
+        """The tables as they were then; those without landing times are whole."""
+        before = F.col("landed_at") < F.to_timestamp(F.lit(time))
+        return replace(self, gas_lines=self.gas_lines.where(before), grid_lines=self.grid_lines.where(before))
+
 
 def build_panel(raw: RawTables) -> DataFrame:
     """The merged panel, written once (it feeds the fills twice)."""
@@ -113,22 +120,49 @@ def write_all(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> D
     return spark.createDataFrame([(name, table.count()) for name, table in written.items()], "table_name string, rows bigint")
 
 
-def publish_stage_tables(spark: SparkSession, raw: RawTables, root: str, boosting_rounds: int = models.BOOSTING["maxIter"]) -> DataFrame:
-    """Replace panel, features, importance, predictions and top drivers together."""
+class FittedRun(NamedTuple):
+    """A run up to its models."""
+
+    panel: DataFrame
+    features: DataFrame
+    models: models.ModelRun
+
+
+def fit_run(raw: RawTables, boosting_rounds: int = models.BOOSTING["maxIter"]) -> FittedRun:
     panel = build_panel(raw)
     features = build_features(raw, panel)
-    run = models.ModelRun.of(features, boosting_rounds=boosting_rounds)
-    imp = materialize(importance(run, spark))
-    preds = run.predictions()
+    return FittedRun(panel, features, models.ModelRun.of(features, boosting_rounds=boosting_rounds))
+
+
+def stage_tables(spark: SparkSession, run: FittedRun) -> dict[str, DataFrame]:
+    """What a run publishes: panel, features, importance, predictions and top drivers."""
+    imp = materialize(importance(run.models, spark))
     scores = imp.select("feature", F.col("permutation").alias("score"))
-    tables = {
-        "panel": panel,
-        "features": features,
+    return {
+        "panel": run.panel,
+        "features": run.features,
         "importance": imp,
-        "predictions": preds,
+        "predictions": run.models.predictions(),
         "top_drivers": diag.top_drivers(scores),
     }
-    return write_all(spark, tables, root)
+
+
+def publish_stage_tables(spark: SparkSession, raw: RawTables, root: str, boosting_rounds: int = models.BOOSTING["maxIter"]) -> DataFrame:
+    """Replace panel, features, importance, predictions and top drivers together."""
+    return write_all(spark, stage_tables(spark, fit_run(raw, boosting_rounds)), root)
+
+
+def compare_published_runs(spark: SparkSession, earlier: FittedRun, latest: FittedRun, root: str) -> DataFrame:
+    """Publish two runs one after the other and report how the driver ranking moved.
+
+    Both are snapshots of one store, so the earlier run stays readable beside the
+    latest.  The comparison reads only what was published.
+    """
+    store, published = TableStore(spark, root), []
+    for run in (earlier, latest):
+        store.replace(stage_tables(spark, run), "csv")
+        published.append(store.snapshots()[-1])
+    return changes.ranking_moves(*(diag.target_correlations(store.read("features", snapshot)) for snapshot in published))
 
 
 def run_analysis(spark: SparkSession, raw: RawTables, root: str, boosting_rounds: int = models.BOOSTING["maxIter"]) -> DataFrame:

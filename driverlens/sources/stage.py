@@ -58,9 +58,9 @@ class TableStore:
         """The complete snapshots, oldest first."""
         return [n for n in self._names(f"{self.root}/snapshots") if n.endswith(".json")]
 
-    def tables(self) -> dict[str, StageTable]:
-        """Every table of the newest snapshot by name."""
-        found = self.snapshots()
+    def tables(self, snapshot: str | None = None) -> dict[str, StageTable]:
+        """Every table of a snapshot by name; the newest one unless named."""
+        found = [snapshot] if snapshot else self.snapshots()
         if not found:
             return {}
         text = self.spark.read.text(f"{self.root}/snapshots/{found[-1]}", wholetext=True).first()[0]
@@ -96,9 +96,9 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.format(table.format).schema(schema).option("header", True).load(folders)
 
-    def read(self, name: str) -> DataFrame:
-        """A table of the newest snapshot."""
-        found = self.tables()
+    def read(self, name: str, snapshot: str | None = None) -> DataFrame:
+        """A table as a snapshot has it; the newest one unless named."""
+        found = self.tables(snapshot)
         if name not in found:
             raise FileNotFoundError(f"no table {name!r} in {self.root}")
         return self.open(found[name])

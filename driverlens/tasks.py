@@ -28,6 +28,9 @@ from driverlens.tables import input_files, read_table
 
 log = logging.getLogger(__name__)
 
+#: From when on landed lines count as new in jobs that compare the state before and after them.
+NEW_LINES = "2025-07-01T00:00:00Z"
+
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
@@ -468,6 +471,13 @@ def publish_stage_tables(spark, tables_dir):
     return jobs.publish_stage_tables(spark, jobs.RawTables.load(spark, tables_dir), output_root(spark, "stage", tables_dir))
 
 
+def compare_published_runs(spark, tables_dir, since=NEW_LINES):
+    """How the lines landed at or after ``since`` moved the driver ranking of the published run."""
+    earlier = jobs.fit_run(jobs.RawTables.load(spark, tables_dir).landed_before(since))
+    latest = jobs.FittedRun(collect_panel(spark, tables_dir), engineer_features(spark, tables_dir), _model_run(spark, tables_dir))
+    return jobs.compare_published_runs(spark, earlier, latest, output_root(spark, "published", tables_dir))
+
+
 def run_analysis(spark, tables_dir):
     return jobs.run_analysis(spark, jobs.RawTables.load(spark, tables_dir), output_root(spark, "analysis", tables_dir))
 
@@ -479,7 +489,7 @@ def series_revision_report(spark, tables_dir):
     return changes.series_revisions(gas.parse_gas_lines(_t(spark, tables_dir, "gas_lines"), dedupe=False))
 
 
-def panel_change_report(spark, tables_dir, since="2025-07-01T00:00:00Z"):
+def panel_change_report(spark, tables_dir, since=NEW_LINES):
     """What the lines landed at or after ``since`` change in the panel built from the earlier ones."""
     lines = [_t(spark, tables_dir, name) for name in ("gas_lines", "grid_lines")]
     yearly = [_t(spark, tables_dir, name) for name in ("indicator_rows", "solar_monthly")]

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from driverlens.catalog import CATEGORY, FEATURES, TARGET
 from driverlens.plans import diagnostics as diag
-from driverlens.plans import jobs, linear, models, yearly
+from driverlens.plans import changes, jobs, linear, models, yearly
 from driverlens.plans import panel as pnl
 from driverlens.sources import indicators
+from driverlens.sources.stage import TableStore
 
 
 @pytest.fixture(scope="module")
@@ -183,3 +184,26 @@ def test_trees_scored_one_by_one_give_the_scores_of_whole_ensembles(run, spark,
             drops = [whole[rep] - shuffled[rep] for rep in (1, 2)]
             assert found[f]["permutation"] == pytest.approx(np.mean(drops), abs=1e-9)
             assert found[f]["permutation_std"] == pytest.approx(np.std(drops), abs=1e-9)
+
+
+def test_published_runs_are_compared_from_their_snapshots(run, spark, tmp_path):
+    features = run.frame.select("year", "month", "region", "date", TARGET, *FEATURES)
+    turned = features.withColumn("ch4_ppb", -F.col("ch4_ppb"))
+    earlier, latest = (jobs.FittedRun(table.select("date", TARGET), table, run) for table in (features, turned))
+    moves = {r["feature"]: r for r in jobs.compare_published_runs(spark, earlier, latest, str(tmp_path)).collect()}
+    assert len(moves) == len(FEATURES)
+    turn = moves["ch4_ppb"]
+    assert (turn["earlier_rank"], turn["latest_rank"], turn["rank_change"]) == (1, 21, -20)
+    assert turn["latest_score"] == pytest.approx(-turn["earlier_score"]) and turn["earlier_score"] > 0.9
+    for f in set(FEATURES) - {"ch4_ppb"}:
+        assert moves[f]["rank_change"] == 1 and moves[f]["latest_score"] == pytest.approx(moves[f]["earlier_score"], abs=1e-12)
+    store = TableStore(spark, str(tmp_path))
+    old, new = (store.read("features", snapshot) for snapshot in store.snapshots())
+    assert old.dtypes == features.dtypes and sorted(old.collect()) == sorted(features.collect()) != sorted(new.collect())
+    assert set(store.tables()) == {"panel", "features", "importance", "predictions", "top_drivers"}
+
+
+def test_scores_that_differ_by_rounding_share_a_place(spark):
+    table = lambda *scores: spark.createDataFrame(list(zip("abcd", scores, strict=True)), "feature string, corr double")
+    found = changes.ranking_moves(table(0.5, 0.5 + 1e-12, None, 0.9), table(0.5, 0.6, 0.7, None)).orderBy("feature").collect()
+    assert [(r["earlier_rank"], r["latest_rank"], r["rank_change"]) for r in found] == [(2, 3, -1), (3, 2, 1), (4, 1, 3), (1, 4, -3)]
