@@ -3,11 +3,13 @@
 import datetime as dt
 import tempfile
 
+from driverlens import tasks
 from driverlens.plans import series
 from driverlens.sources import gas
 from driverlens.sources.stage import TableStore
 from driverlens.streaming import ingest, upsert
 from tests.frames import diff_frames, to_pandas
+from tests.landed import GAS_LINES, gas_landing
 
 SCHEMA = "line_id long, file string, site string, gas string, line_no int, line string, landed_at timestamp"
 
@@ -56,3 +58,20 @@ def test_ingest_and_upsert_match_batch(spark):
     want = to_pandas(series.current_gas_series(everything))
     assert not diff_frames(got, want, ["site", "gas", "year", "month"])
     assert sorted(got["month"]) == [1]  # the newest landing parses only January (February reads n/a); March is gone
+
+
+def _same_from_several_files(spark, name, rows, schema, jobs):
+    """Each streaming job gives the rows of its batch job on a table that is a folder of files."""
+    tables = tempfile.mkdtemp(prefix="run-")
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{tables}/{name}.parquet")
+    for streamed, batch, key in jobs:
+        want = to_pandas(batch(spark, tables))
+        assert len(want)
+        assert not diff_frames(to_pandas(streamed(spark, tables)), want, key)
+
+
+def test_gas_lines_in_several_files_are_streamed_whole(spark):
+    _same_from_several_files(spark, "gas_lines", gas_landing(1, "co2", 2000, range(300, 340)), GAS_LINES, [
+        (tasks.ingest_gas_lines_stream, tasks.parse_gas_lines, ["line_id"]),
+        (tasks.upsert_current_gas_series, tasks.current_gas_series, ["site", "gas", "year", "month"]),
+    ])
