@@ -9,7 +9,7 @@ from driverlens.sources import gas
 from driverlens.sources.stage import TableStore
 from driverlens.streaming import ingest, upsert
 from tests.frames import diff_frames, to_pandas
-from tests.landed import GAS_LINES, gas_landing
+from tests.landed import GAS_LINES, GRID_LINES, gas_landing, grid_landing
 
 SCHEMA = "line_id long, file string, site string, gas string, line_no int, line string, landed_at timestamp"
 
@@ -75,3 +75,10 @@ def test_gas_lines_in_several_files_are_streamed_whole(spark):
         (tasks.ingest_gas_lines_stream, tasks.parse_gas_lines, ["line_id"]),
         (tasks.upsert_current_gas_series, tasks.current_gas_series, ["site", "gas", "year", "month"]),
     ])
+
+
+def test_grid_lines_in_several_files_are_streamed_whole(spark):
+    _same_from_several_files(spark, "grid_lines", grid_landing(1, "Global", 2000, 9), GRID_LINES, [
+        (tasks.ingest_grid_lines_stream, tasks.parse_grid_lines, ["region", "year", "month"]),
+        (tasks.upsert_regional_target, tasks.regional_target, ["region", "year", "month"]),
+    ])
