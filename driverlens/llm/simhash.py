@@ -53,7 +53,8 @@ def close_pairs(prints: DataFrame) -> DataFrame:
     ball = F.explode(F.array(F.lit(0), *(F.lit(1 << bit) for bit in range(32))))
     probes = halves.select("half", "value", F.col("fingerprint").alias("a"), ball.alias("flip"))
     probes = probes.select("half", F.col("value").bitwiseXOR(F.col("flip")).alias("value"), "a")
-    found = probes.join(halves.withColumnRenamed("fingerprint", "b"), ["half", "value"])
+    # Each fingerprint has 66 probes, far more than the size of its table suggests, so they are never broadcast.
+    found = probes.hint("merge").join(halves.withColumnRenamed("fingerprint", "b"), ["half", "value"])
     return found.where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)).select("a", "b")
 
 
