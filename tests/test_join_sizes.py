@@ -1,6 +1,7 @@
 """Joins of exploded rows go through a shuffle however small the table looks that the rows come from."""
 
 from driverlens.llm.simhash import close_pairs
+from driverlens.plans.models import donor_pairs
 from driverlens.session import materialize
 
 
@@ -15,3 +16,10 @@ def test_probes_of_close_fingerprints_are_not_broadcast(spark, capsys):
     pairs = close_pairs(prints)
     assert "SortMergeJoin [half" in _plan(pairs, capsys)
     assert {tuple(r) for r in pairs.collect()} == {(0, 7)}
+
+
+def test_donors_are_not_broadcast(spark, capsys):
+    rows = materialize(spark.createDataFrame([(2000, m, "r", float(m)) for m in range(1, 13)], "year int, month int, region string, z double"))
+    pairs = donor_pairs(rows, ["z"], repeats=3)
+    assert "SortMergeJoin [rep" in _plan(pairs, capsys)
+    assert sorted((r["rep"], r["donor"][0]) for r in pairs.collect()) == [(rep, float(m)) for rep in (1, 2, 3) for m in range(1, 13)]
