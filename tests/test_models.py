@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from driverlens import tasks
@@ -63,3 +64,18 @@ def test_planted_driver_ranks_first(spark):
     perm = {r["feature"]: r["permutation"] for r in models.permutation_importance(boost, models.test_rows(frame), repeats=3).collect()}
     assert max(perm, key=perm.get) == "ch4_ppb"
     assert abs(perm["month_cos"]) < 0.05
+
+
+def test_boosting_grows_the_same_trees_from_one_row_for_equal_features(spark):
+    # A made-up panel of 30 regions that share the drivers of each month.
+    rng, zcols = np.random.default_rng(2), [models.Z + f for f in FEATURES]
+    months = rng.normal(size=(50, len(FEATURES)))
+    rows = [(float(3 * m[1] - m[4] + rng.normal()), *m.tolist()) for m in months for _ in range(30)]
+    train = spark.createDataFrame(rows, f"{TARGET} double, " + ", ".join(f"{z} double" for z in zcols))
+    distinct = models.distinct_rows(train).toPandas()
+    assert len(distinct) == 50 and set(distinct["weight"]) == {30}
+    assert np.average(distinct[TARGET]) == pytest.approx(np.mean([r[0] for r in rows]))
+
+    single = GBTRegressor(featuresCol="features_vec", labelCol=TARGET, predictionCol="single", maxIter=5, maxDepth=4, stepSize=0.025, seed=models.SEED)
+    both = single.fit(models.assembled(train)).transform(models.fit_boosting(train, rounds=5).transform(models.assembled(train))).toPandas()
+    assert np.allclose(both["single"], both["pred_gradient_boosting"])
