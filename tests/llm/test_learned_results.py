@@ -104,6 +104,18 @@ def test_twins_among_many_lines_of_one_template(spark):
     assert [group.get(i) for i in range(2000)] == [i - i % 2 for i in range(2000)]
 
 
+def test_buckets_of_a_single_line_are_never_written(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(line_dedup, "materialize", lambda table: written.append(table.count()) or table)
+    lines = ["nothing here resembles it", "another sentence altogether", "twice said, said twice", "twice said, said twice"]
+    texts = spark.createDataFrame([(hash(line), line) for line in lines], "line_key bigint, line string")
+    assert line_dedup.shared_buckets(texts).count() == 0 and written == [0]
+    near = texts.union(spark.createDataFrame([(1, "twice said, said twice.")], texts.schema))
+    hubs = line_dedup.shared_buckets(near).collect()
+    assert {r["line_key"] for r in hubs} == {1, hash(lines[2])} and {r["hub"] for r in hubs} == {hash(lines[2])}
+    assert written[1:] == [len(hubs)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7), (None, 3)], "a bigint, b bigint")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
