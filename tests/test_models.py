@@ -2,7 +2,8 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from driverlens import tasks
@@ -79,3 +80,23 @@ def test_boosting_grows_the_same_trees_from_one_row_for_equal_features(spark):
     single = GBTRegressor(featuresCol="features_vec", labelCol=TARGET, predictionCol="single", maxIter=5, maxDepth=4, stepSize=0.025, seed=models.SEED)
     both = single.fit(models.assembled(train)).transform(models.fit_boosting(train, rounds=5).transform(models.assembled(train))).toPandas()
     assert np.allclose(both["single"], both["pred_gradient_boosting"])
+
+
+def test_forest_grows_from_bootstrap_samples_summed_up_by_equal_features(spark):
+    # A made-up panel of 40 regions that share the drivers of each month.
+    rng, zcols = np.random.default_rng(4), [models.Z + f for f in FEATURES]
+    months = rng.normal(size=(50, len(FEATURES)))
+    rows = [(float(3 * m[1] - m[4] + rng.normal()), *m.tolist()) for m in months for _ in range(40)]
+    train = spark.createDataFrame(rows, f"{TARGET} double, " + ", ".join(f"{z} double" for z in zcols))
+    samples = models.bootstrap_samples(train, 10).toPandas()
+    assert len(samples) == 500 and samples.groupby("tree")["weight"].sum().between(1800, 2200).all()
+    assert samples["weight"].var() == pytest.approx(40, rel=0.3)  # single rows are drawn, not whole months
+    assert np.average(samples[TARGET], weights=samples["weight"]) == pytest.approx(np.mean([r[0] for r in rows]), abs=0.1)
+
+    single = RandomForestRegressor(featuresCol="features_vec", labelCol=TARGET, predictionCol="single", numTrees=10, maxDepth=5, seed=1, featureSubsetStrategy="all")
+    both = single.fit(models.assembled(train)).transform(models.fit_forest(train, trees=10, depth=5).transform(models.assembled(train))).toPandas()
+    assert np.corrcoef(both["single"], both["pred_random_forest"])[0, 1] > 0.99
+    assert np.mean((both["single"] - both["pred_random_forest"]) ** 2) < 0.05
+
+    one = models.fit_forest(spark.createDataFrame(rows[:1], train.schema), trees=10, depth=5)  # some samples of a single row are empty
+    assert [t.predict(Vectors.dense(rows[0][1:])) for t in one.trees] == pytest.approx([rows[0][0]] * 10)
