@@ -46,9 +46,13 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add the token ids of each document; ids that don't decode to the text are an error."""
+    """Add the token ids of each document; ids that don't decode to the text are an error.
+
+    The ids are written before they are decoded: a task that did both at once would
+    hold two Python processes, each with its own rank table and its own batch of texts.
+    """
     codec = BytePairCodec(spark)
-    rows = codec.decode(codec.encode(docs))
+    rows = codec.decode(materialize(codec.encode(docs)))
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     checked = F.when(same, F.col("token_ids")).otherwise(F.raise_error(F.lit("token ids do not decode to the text")))
     return rows.withColumn("token_ids", checked).drop("decoded")

@@ -38,3 +38,9 @@ def test_each_stage_removes_its_case_and_keeps_clean_documents(spark, tables):
 def test_without_any_label_the_first_stage_keeps_all(spark, tables):
     docs = spark.read.parquet(f"{tables[0]}/documents.parquet").withColumn("lang", corpus_pipeline.F.lit(None).cast("string"))
     assert corpus_pipeline.keep_known_languages(spark, docs, tables[0]).count() == docs.count()
+
+
+def test_texts_are_encoded_and_decoded_by_one_python_process_at_a_time(spark, tables):
+    docs = spark.read.parquet(f"{tables[0]}/documents.parquet")
+    plan = corpus_pipeline.encode(spark, docs, tables[0])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
