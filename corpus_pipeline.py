@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from driverlens.llm import decontaminate, language, line_dedup, simhash
 from driverlens.llm.bpe import BytePairCodec
+from driverlens.operators.rows import rows_where
 from driverlens.session import materialize
 from driverlens.tables import read_table
 
@@ -25,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     model = language.train(docs)
     if not model.families:
         return docs
-    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
+    found = rows_where(language.identify(docs, model), F.col("lang_pred") != language.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

@@ -44,3 +44,9 @@ def test_texts_are_encoded_and_decoded_by_one_python_process_at_a_time(spark, ta
     docs = spark.read.parquet(f"{tables[0]}/documents.parquet")
     plan = corpus_pipeline.encode(spark, docs, tables[0])._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_each_text_is_put_to_the_language_model_once(spark, tables):
+    docs = spark.read.parquet(f"{tables[0]}/documents.parquet")
+    plan = corpus_pipeline.keep_known_languages(spark, docs, tables[0])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
